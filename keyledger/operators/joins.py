@@ -1,0 +1,24 @@
+"""Joins against small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS_CONF = "keyledger.join.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on: str | Sequence[str],
+                   how: str = "left") -> DataFrame:
+    """Join ``facts`` to a dimension table, broadcasting it when it is provably small.
+
+    The dimension's row count is checked first (one cheap count of the
+    projected columns); above ``keyledger.join.maxBroadcastRows`` rows it is
+    joined by shuffle instead, so a dimension that grows never breaks the job.
+    """
+    limit = int(facts.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    small = dim.limit(limit + 1).count() <= limit
+    return facts.join(F.broadcast(dim) if small else dim, on, how)

@@ -21,6 +21,16 @@ from keyledger.operators.sequences import assign_sequence
 from keyledger.operators.state import PUT, orphan_payloads, resolve_payloads
 from keyledger.plans.ingest import clean_checkpoint_rows, distinct_table, valid_counter_calls
 from keyledger.plans.jobs import current_graphs, current_status, status_or_pending, valid_status_rows
+from keyledger.plans.sqlparts import (
+    CLEAN_CHECKPOINTS,
+    COUNTER_SEGMENTS,
+    CURRENT_GRAPHS,
+    CURRENT_STATUS,
+    STATUS_OR_PENDING,
+    day,
+    retained_sql,
+    secs,
+)
 from keyledger.sources.tables import read_table
 
 DEFAULT_N = 3
@@ -281,3 +291,169 @@ def store_cleanup_plan(spark: SparkSession, base: str, n: int = DEFAULT_N) -> Da
              .when(F.col("_prio") == 3, "REPLACED_GRAPH").otherwise("ORPHAN"))
     return blobs.join(reasons, "pointer", "inner").select("pointer", label.alias("reason"),
                                                           "size_bytes")
+
+
+# Reference SQL (DuckDB) for the tests, one statement per job above, at the default parameters.
+_N = DEFAULT_N
+_AT = f"TIMESTAMPTZ '{DEFAULT_AT}+00'"
+_RANKED = f"""
+SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY checkpoint_id DESC) AS rk
+FROM ({CLEAN_CHECKPOINTS})
+"""
+
+RETAIN_LAST_CHECKPOINTS_SQL = retained_sql(_N)
+
+EXPIRED_CHECKPOINTS_SQL = f"""
+SELECT job_id, checkpoint_id, pointer, superseded_by FROM (
+  SELECT *, lead(checkpoint_id, {_N}) OVER (PARTITION BY job_id ORDER BY checkpoint_id) AS superseded_by
+  FROM ({CLEAN_CHECKPOINTS})) WHERE superseded_by IS NOT NULL
+"""
+
+LATEST_CHECKPOINT_SQL = f"SELECT job_id, checkpoint_id, pointer, ts FROM ({_RANKED}) WHERE rk = 1"
+
+RETENTION_SUMMARY_SQL = f"""
+SELECT job_id, count(*) AS n_total, least({_N}, count(*)) AS n_retained,
+       count(*) - least({_N}, count(*)) AS n_expired, {_N} AS max_retained,
+       max(checkpoint_id) AS latest_checkpoint_id,
+       min(checkpoint_id) FILTER (WHERE rk <= {_N}) AS oldest_retained_id
+FROM ({_RANKED}) GROUP BY job_id
+"""
+
+RECOVERABLE_CHECKPOINTS_SQL = f"""
+WITH j AS (
+  SELECT r.job_id, r.checkpoint_id, r.pointer, r.rank, b.payload,
+         b.pointer IS NOT NULL AND b.payload IS NOT NULL AS ok
+  FROM ({retained_sql(_N)}) r LEFT JOIN state_blobs b ON r.pointer = b.pointer)
+SELECT job_id, checkpoint_id, pointer, rank, payload FROM j
+WHERE job_id NOT IN (SELECT job_id FROM j WHERE NOT ok)
+"""
+
+PURGE_FINISHED_CHECKPOINTS_SQL = f"""
+SELECT job_id, checkpoint_id, pointer, ts FROM ({CLEAN_CHECKPOINTS})
+WHERE job_id NOT IN (SELECT job_id FROM ({CURRENT_STATUS}) WHERE status = 'DONE')
+"""
+
+CHECKPOINT_BLOB_RESOLVE_SQL = f"""
+SELECT c.job_id, c.checkpoint_id, c.pointer,
+       CASE WHEN b.pointer IS NULL THEN 'MISSING' WHEN b.payload IS NULL THEN 'UNREADABLE'
+            ELSE 'OK' END AS outcome
+FROM ({CLEAN_CHECKPOINTS}) c LEFT JOIN state_blobs b ON c.pointer = b.pointer
+"""
+
+ORPHAN_BLOBS_SQL = """
+SELECT pointer, kind, size_bytes, written_at FROM state_blobs
+WHERE pointer NOT IN (SELECT pointer FROM checkpoint_log WHERE pointer IS NOT NULL
+                      UNION SELECT pointer FROM jobgraph_log WHERE pointer IS NOT NULL)
+"""
+
+CHECKPOINT_ID_GAPS_SQL = f"""
+SELECT job_id, prev AS from_checkpoint_id, checkpoint_id AS to_checkpoint_id,
+       checkpoint_id - prev - 1 AS n_missing
+FROM (SELECT *, lag(checkpoint_id) OVER (PARTITION BY job_id ORDER BY checkpoint_id) AS prev
+      FROM ({CLEAN_CHECKPOINTS}))
+WHERE checkpoint_id - prev > 1
+"""
+
+TOP_CHECKPOINTING_JOBS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY n DESC, job_id) AS INTEGER) AS rank, job_id, n AS n_checkpoints
+  FROM (SELECT job_id, count(*) AS n FROM ({CLEAN_CHECKPOINTS}) GROUP BY job_id))
+WHERE rank <= {DEFAULT_TOP_K}
+"""
+
+CHECKPOINT_CADENCE_SQL = f"""
+SELECT job_id, count(*) AS n_checkpoints, min(ts) AS first_ts, max(ts) AS last_ts,
+       min(iv) AS min_interval_s, {secs('min(ts)', 'max(ts)')} / (count(*) - 1) AS mean_interval_s,
+       max(iv) AS max_interval_s
+FROM (SELECT *, {secs('lag(ts) OVER (PARTITION BY job_id ORDER BY ts, checkpoint_id)', 'ts')} AS iv
+      FROM ({CLEAN_CHECKPOINTS}))
+GROUP BY job_id HAVING count(*) >= 2
+"""
+
+RETAINED_STORAGE_BY_JOB_SQL = f"""
+SELECT r.job_id,
+       CAST(coalesce(sum(b.size_bytes) FILTER (WHERE rk <= {_N}), 0) AS BIGINT) AS retained_bytes,
+       CAST(coalesce(sum(b.size_bytes) FILTER (WHERE rk > {_N}), 0) AS BIGINT) AS expired_bytes,
+       count(*) FILTER (WHERE rk <= {_N} AND b.pointer IS NULL) AS n_retained_missing
+FROM ({_RANKED}) r LEFT JOIN state_blobs b ON r.pointer = b.pointer
+GROUP BY r.job_id
+"""
+
+RESTORE_POINT_AS_OF_SQL = f"""
+WITH k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY checkpoint_id DESC) AS rk
+    FROM ({CLEAN_CHECKPOINTS}) WHERE ts <= {_AT}) WHERE rk <= {_N}),
+j AS (SELECT k.*, coalesce(b.payload IS NOT NULL AND b.written_at <= {_AT}, false) AS ok
+      FROM k LEFT JOIN state_blobs b ON k.pointer = b.pointer)
+SELECT job_id, count(*) AS n_retained, bool_and(ok) AS recoverable,
+       CASE WHEN bool_and(ok) THEN max(checkpoint_id) END AS restore_checkpoint_id,
+       CASE WHEN bool_and(ok) THEN arg_max(pointer, checkpoint_id) END AS restore_pointer
+FROM j GROUP BY job_id
+"""
+
+BLOB_COMMIT_LATENCY_SQL = f"""
+WITH rec AS (
+  SELECT pointer, ts, 'checkpoint' AS kind FROM ({CLEAN_CHECKPOINTS})
+  UNION ALL
+  SELECT pointer, ts, 'jobgraph' AS kind FROM (SELECT DISTINCT * FROM jobgraph_log) WHERE op = 'PUT'),
+j AS (SELECT rec.kind, {day('rec.ts')} AS day, {secs('b.written_at', 'rec.ts')} AS lat
+      FROM rec JOIN state_blobs b ON rec.pointer = b.pointer)
+SELECT kind, day, count(*) AS n_records, avg(lat) AS mean_latency_s, max(lat) AS max_latency_s,
+       count(*) FILTER (WHERE lat < 0) AS n_pointer_first
+FROM j GROUP BY kind, day
+"""
+
+UNISSUED_CHECKPOINT_IDS_SQL = f"""
+SELECT job_id, checkpoint_id, ts FROM ({CLEAN_CHECKPOINTS}) c
+WHERE NOT EXISTS (SELECT 1 FROM ({COUNTER_SEGMENTS}) s
+                  WHERE s.op = 'NEXT' AND s.job_id = c.job_id AND s.issued = c.checkpoint_id)
+"""
+
+RECOVERY_PLAN_SQL = f"""
+SELECT r.job_id, coalesce(s.status, 'PENDING') AS status, r.checkpoint_id, r.pointer, r.rank
+FROM ({retained_sql(_N)}) r LEFT JOIN ({STATUS_OR_PENDING}) s ON r.job_id = s.job_id
+WHERE coalesce(s.status, 'PENDING') <> 'DONE'
+"""
+
+JOB_RESTORE_READINESS_SQL = f"""
+WITH run AS (SELECT job_id FROM ({CURRENT_STATUS}) WHERE status = 'RUNNING'),
+g AS (SELECT g.job_id,
+             CASE WHEN g.op <> 'PUT' THEN 'NO_GRAPH' WHEN b.pointer IS NULL THEN 'MISSING'
+                  WHEN b.payload IS NULL THEN 'UNREADABLE' ELSE 'OK' END AS graph_outcome
+      FROM ({CURRENT_GRAPHS}) g LEFT JOIN state_blobs b ON g.pointer = b.pointer),
+k AS (SELECT r.job_id, count(*) AS n_retained,
+             bool_and(b.pointer IS NOT NULL AND b.payload IS NOT NULL) AS all_ok,
+             max(r.checkpoint_id) AS top
+      FROM ({retained_sql(_N)}) r LEFT JOIN state_blobs b ON r.pointer = b.pointer GROUP BY r.job_id)
+SELECT run.job_id, coalesce(g.graph_outcome, 'NO_GRAPH') AS graph_outcome,
+       coalesce(k.n_retained, 0) AS n_retained,
+       coalesce(k.n_retained, 0) > 0 AND coalesce(k.all_ok, false)
+         AND coalesce(g.graph_outcome, 'NO_GRAPH') = 'OK' AS recoverable,
+       CASE WHEN coalesce(k.n_retained, 0) > 0 AND coalesce(k.all_ok, false)
+                 AND coalesce(g.graph_outcome, 'NO_GRAPH') = 'OK' THEN k.top END AS restore_checkpoint_id
+FROM run LEFT JOIN g ON run.job_id = g.job_id LEFT JOIN k ON run.job_id = k.job_id
+"""
+
+STORE_CLEANUP_PLAN_SQL = f"""
+WITH done AS (SELECT job_id FROM ({CURRENT_STATUS}) WHERE status = 'DONE'),
+cur AS (SELECT job_id, pointer FROM ({CURRENT_GRAPHS}) WHERE op = 'PUT'),
+r AS (
+  SELECT pointer, 1 AS prio FROM checkpoint_log
+  WHERE pointer IS NOT NULL AND job_id IN (SELECT job_id FROM done)
+  UNION ALL
+  SELECT pointer, 2 FROM ({_RANKED}) WHERE rk > {_N}
+  UNION ALL
+  SELECT g.pointer, 3 FROM jobgraph_log g LEFT JOIN cur ON g.job_id = cur.job_id
+  WHERE g.op = 'PUT' AND g.pointer IS NOT NULL AND g.pointer IS DISTINCT FROM cur.pointer
+  UNION ALL
+  SELECT pointer, 4 FROM state_blobs
+  WHERE pointer NOT IN (SELECT pointer FROM checkpoint_log WHERE pointer IS NOT NULL
+                        UNION SELECT pointer FROM jobgraph_log WHERE pointer IS NOT NULL)),
+m AS (SELECT pointer, min(prio) AS prio FROM r GROUP BY pointer)
+SELECT b.pointer,
+       CASE m.prio WHEN 1 THEN 'FINISHED' WHEN 2 THEN 'EXPIRED' WHEN 3 THEN 'REPLACED_GRAPH'
+                   ELSE 'ORPHAN' END AS reason,
+       b.size_bytes
+FROM state_blobs b JOIN m ON b.pointer = m.pointer
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyledger.operators.sequences import assign_sequence, sequence_state, stale_writes
 from keyledger.plans.ingest import distinct_table, valid_counter_calls
+from keyledger.plans.sqlparts import COUNTER_SEGMENTS
 
 
 def assign_checkpoint_numbers(spark: SparkSession, base: str) -> DataFrame:
@@ -34,3 +35,24 @@ def lost_counter_updates(spark: SparkSession, base: str) -> DataFrame:
     commits = distinct_table(spark, base, "counter_commits")
     return stale_writes(commits, "job_id", "modify_index", "read_index").select(
         "job_id", "modify_index", "read_index", "expected_read_index", "value", "client", "ts")
+
+
+# Reference SQL (DuckDB) for the tests, one statement per job above.
+ASSIGN_CHECKPOINT_NUMBERS_SQL = f"""
+SELECT job_id, modify_index, ts, client, CAST(issued AS BIGINT) AS issued
+FROM ({COUNTER_SEGMENTS}) WHERE op = 'NEXT'
+"""
+
+COUNTER_NEXT_VALUE_SQL = f"""
+SELECT job_id, CAST(arg_max(value_after, modify_index) AS BIGINT) AS next_value,
+       max(modify_index) AS last_modify_index
+FROM ({COUNTER_SEGMENTS}) GROUP BY job_id
+"""
+
+LOST_COUNTER_UPDATES_SQL = """
+SELECT job_id, modify_index, read_index, expected_read_index, value, client, ts FROM (
+  SELECT *, coalesce(lag(modify_index) OVER (PARTITION BY job_id ORDER BY modify_index), 0)
+              AS expected_read_index
+  FROM (SELECT DISTINCT * FROM counter_commits))
+WHERE read_index <> expected_read_index
+"""

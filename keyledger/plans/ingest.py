@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from keyledger.functions.columns import normalize_status
 from keyledger.operators.sequences import NEXT, RESET, SET
 from keyledger.operators.state import DELETE, PUT
+from keyledger.plans.sqlparts import (
+    CLEAN_CHECKPOINTS,
+    OWNER_LOG,
+    VALID_COUNTER_CALLS,
+    VALID_SESSION_BEATS,
+    VALID_STATUS,
+)
 from keyledger.sources.tables import read_table
 
 STATUSES = ("RUNNING", "DONE")
@@ -172,3 +179,12 @@ CLEANERS = {
     "ingest_session_beats": ("session_beats", clean_session_beats),
     "ingest_leader_watch": ("leader_watch", clean_leader_watch),
 }
+
+
+# Reference SQL (DuckDB) for the tests: what each cleaned table holds.
+
+INGEST_JOB_STATUS_LOG_SQL = VALID_STATUS
+INGEST_CHECKPOINT_LOG_SQL = CLEAN_CHECKPOINTS
+INGEST_COUNTER_CALLS_SQL = VALID_COUNTER_CALLS
+INGEST_SESSION_BEATS_SQL = VALID_SESSION_BEATS
+INGEST_LEADER_WATCH_SQL = OWNER_LOG

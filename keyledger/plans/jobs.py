@@ -22,6 +22,14 @@ from keyledger.plans.ingest import (
     valid_counter_calls,
     valid_status_rows,
 )
+from keyledger.plans.sqlparts import (
+    CLEAN_CHECKPOINTS,
+    CURRENT_GRAPHS,
+    CURRENT_STATUS,
+    STATUS_OR_PENDING,
+    VALID_STATUS,
+    day,
+)
 from keyledger.sources.tables import read_table
 
 PENDING = "PENDING"
@@ -195,3 +203,89 @@ __all__ = [
     "job_status_lookup", "job_status_merge", "known_job_ids", "status_or_pending",
     "valid_counter_calls",
 ]
+
+
+# Reference SQL (DuckDB) for the tests, one statement per job above.
+JOB_STATUS_CURRENT_SQL = CURRENT_STATUS
+
+JOB_STATUS_AS_OF_SQL = f"""
+SELECT job_id, status, modify_index, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY modify_index DESC) AS rn
+  FROM ({VALID_STATUS}) WHERE modify_index <= {DEFAULT_AS_OF_INDEX}) WHERE rn = 1 AND op = 'PUT'
+"""
+
+JOB_STATUS_HISTORY_SQL = f"""
+WITH s AS (SELECT job_id, modify_index, ts, CASE WHEN op = 'PUT' THEN status END AS st
+           FROM ({VALID_STATUS})),
+b AS (SELECT *, lag(st) OVER w AS prev_st, lag(modify_index) OVER w AS prev_idx FROM s
+      WINDOW w AS (PARTITION BY job_id ORDER BY modify_index)),
+p AS (SELECT *, lead(ts) OVER w AS valid_to, lead(modify_index) OVER w AS to_index FROM b
+      WHERE prev_idx IS NULL OR st IS DISTINCT FROM prev_st
+      WINDOW w AS (PARTITION BY job_id ORDER BY modify_index))
+SELECT job_id, st AS status, ts AS valid_from, modify_index AS from_index, valid_to, to_index
+FROM p WHERE st IS NOT NULL
+"""
+
+JOB_STATUS_LOOKUP_SQL = f"""
+WITH ids AS (SELECT job_id FROM job_status_log UNION SELECT job_id FROM jobgraph_log
+             UNION SELECT job_id FROM checkpoint_log UNION SELECT job_id FROM counter_calls)
+SELECT ids.job_id, coalesce(c.status, 'PENDING') AS status
+FROM ids LEFT JOIN ({CURRENT_STATUS}) c ON ids.job_id = c.job_id
+"""
+
+# The merge of any cut equals the last valid row of the whole log.
+JOB_STATUS_MERGE_SQL = f"""
+SELECT job_id, op, status, modify_index FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY modify_index DESC) AS rn
+  FROM ({VALID_STATUS})) WHERE rn = 1
+"""
+
+JOB_GRAPH_CHANGE_FEED_SQL = """
+SELECT job_id, modify_index, ts, CASE WHEN op = 'PUT' THEN 'ADDED' ELSE 'REMOVED' END AS event,
+       coalesce(lag(op) OVER (PARTITION BY job_id ORDER BY modify_index) = 'PUT', false)
+         AS existed_before,
+       pointer
+FROM (SELECT DISTINCT * FROM jobgraph_log WHERE op IN ('PUT', 'DELETE'))
+"""
+
+JOB_GRAPH_RESOLVE_SQL = f"""
+SELECT g.job_id, g.pointer,
+       CASE WHEN b.pointer IS NULL THEN 'MISSING' WHEN b.payload IS NULL THEN 'UNREADABLE'
+            ELSE 'OK' END AS outcome,
+       b.size_bytes
+FROM ({CURRENT_GRAPHS}) g LEFT JOIN state_blobs b ON g.pointer = b.pointer
+WHERE g.op = 'PUT'
+"""
+
+JOB_LIFECYCLE_SUMMARY_SQL = f"""
+WITH j AS (
+  SELECT job_id, min(ts) AS first_ts, max(ts) AS last_ts,
+         count(*) FILTER (WHERE op = 'PUT' AND status = 'RUNNING') AS n_running_puts,
+         count(*) FILTER (WHERE op = 'PUT' AND status = 'DONE') AS n_done_puts,
+         count(*) FILTER (WHERE op = 'DELETE') AS n_deletes,
+         min(ts) FILTER (WHERE op = 'PUT' AND status = 'DONE') AS first_done_ts
+  FROM ({VALID_STATUS}) GROUP BY job_id),
+g AS (SELECT job_id, count(*) AS n FROM (SELECT DISTINCT * FROM jobgraph_log)
+      WHERE op = 'PUT' GROUP BY job_id),
+c AS (SELECT job_id, count(*) AS n FROM ({CLEAN_CHECKPOINTS}) GROUP BY job_id)
+SELECT j.job_id, first_ts, last_ts, n_running_puts, n_done_puts, n_deletes, first_done_ts,
+       coalesce(g.n, 0) AS n_graph_puts, coalesce(c.n, 0) AS n_checkpoints, s.status AS current_status
+FROM j LEFT JOIN g ON j.job_id = g.job_id LEFT JOIN c ON j.job_id = c.job_id
+LEFT JOIN ({STATUS_OR_PENDING}) s ON j.job_id = s.job_id
+"""
+
+DAILY_JOB_ACTIVITY_SQL = f"""
+WITH v AS (SELECT *, {day('ts')} AS d FROM ({VALID_STATUS})),
+c AS (SELECT *, {day('ts')} AS d FROM ({CLEAN_CHECKPOINTS})),
+sub AS (SELECT d, count(*) AS n FROM (SELECT job_id, arg_min(d, modify_index) AS d FROM v GROUP BY job_id)
+        GROUP BY d),
+fin AS (SELECT d, count(DISTINCT job_id) AS n FROM v WHERE op = 'PUT' AND status = 'DONE' GROUP BY d),
+rem AS (SELECT d, count(DISTINCT job_id) AS n FROM v WHERE op = 'DELETE' GROUP BY d),
+ck AS (SELECT d, count(*) AS n FROM c GROUP BY d),
+act AS (SELECT d, count(DISTINCT job_id) AS n FROM (SELECT d, job_id FROM v UNION ALL SELECT d, job_id FROM c)
+        GROUP BY d)
+SELECT act.d AS day, coalesce(sub.n, 0) AS n_submitted, coalesce(fin.n, 0) AS n_finished,
+       coalesce(rem.n, 0) AS n_removed, coalesce(ck.n, 0) AS n_checkpoints, act.n AS n_active_jobs
+FROM act LEFT JOIN sub ON act.d = sub.d LEFT JOIN fin ON act.d = fin.d
+LEFT JOIN rem ON act.d = rem.d LEFT JOIN ck ON act.d = ck.d
+"""

@@ -21,6 +21,7 @@ from keyledger.operators.ownership import (
 from keyledger.operators.scan import KeyedScan
 from keyledger.plans.ingest import distinct_table, owner_log
 from keyledger.plans.jobs import status_or_pending, valid_status_rows
+from keyledger.plans.sqlparts import FENCED_AUDIT, OWNER_LOG, STATUS_OR_PENDING, TENURES, secs
 from keyledger.sources.tables import read_table
 
 LOCK, IDX = "lock_path", "modify_index"
@@ -217,3 +218,116 @@ def approx_observation_lag_quantiles(spark: SparkSession, base: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("n_observations"), q.alias("_q"))
             .select("lock_class", "day", "n_observations", F.col("_q")[0].alias("p50_lag_s"),
                     F.col("_q")[1].alias("p99_lag_s")))
+
+
+# Reference SQL (DuckDB) for the tests, one statement per job above.
+_VERSIONS = f"SELECT lock_path, modify_index, ts, session_token, address FROM ({OWNER_LOG})"
+_LOCK_CLASS = ("CASE WHEN regexp_extract(lock_path, '[^/]*$') IN "
+               "('resource_manager_lock', 'dispatcher_lock', 'rest_server_lock') "
+               "THEN regexp_extract(lock_path, '[^/]*$') ELSE 'job' END")
+
+LEADER_CHANGES_SQL = f"""
+SELECT lock_path, modify_index, ts, session_token, address FROM (
+  SELECT lock_path, modify_index, ts, session_token, coalesce(address, 'unknown') AS address,
+         lag(session_token) OVER w AS pt, lag(coalesce(address, 'unknown')) OVER w AS pa
+  FROM ({_VERSIONS}) WHERE session_token IS NOT NULL
+  WINDOW w AS (PARTITION BY lock_path ORDER BY modify_index))
+WHERE pt IS NULL OR pt <> session_token OR pa <> address
+"""
+
+LEADERSHIP_TRANSITIONS_SQL = f"""
+WITH c AS (SELECT *, lag(session_token) OVER (PARTITION BY lock_path ORDER BY modify_index) AS pt
+           FROM ({_VERSIONS}))
+SELECT lock_path, modify_index, ts, pt AS session_token, 'REVOKED' AS event FROM c
+WHERE pt IS NOT NULL AND pt IS DISTINCT FROM session_token
+UNION ALL
+SELECT lock_path, modify_index, ts, session_token, 'ACQUIRED' AS event FROM c
+WHERE session_token IS NOT NULL AND pt IS DISTINCT FROM session_token
+"""
+
+LEADERSHIP_TENURES_SQL = TENURES
+
+CURRENT_LEADERS_SQL = f"""
+SELECT lock_path, arg_max(session_token, modify_index) FILTER (WHERE session_token IS NOT NULL)
+         AS session_token,
+       arg_max(coalesce(address, 'unknown'), modify_index) FILTER (WHERE session_token IS NOT NULL)
+         AS address,
+       max(modify_index) FILTER (WHERE session_token IS NOT NULL) AS modify_index,
+       arg_max(session_token IS NOT NULL, modify_index) AS is_held
+FROM ({_VERSIONS}) GROUP BY lock_path
+HAVING count(session_token) > 0
+"""
+
+FENCED_WRITE_AUDIT_SQL = FENCED_AUDIT
+
+LEADER_VACANCY_INTERVALS_SQL = f"""
+SELECT lock_path, session_token AS previous_token, to_ts AS vacant_from, nt AS next_token,
+       nf AS vacant_to, {secs('to_ts', 'nf')} AS duration_s
+FROM (SELECT *, lead(session_token) OVER w AS nt, lead(from_ts) OVER w AS nf FROM ({TENURES})
+      WINDOW w AS (PARTITION BY lock_path ORDER BY term))
+WHERE to_ts IS NOT NULL AND (nf IS NULL OR nf > to_ts)
+"""
+
+LEADER_CONFIRMATION_DELAY_SQL = f"""
+SELECT t.lock_path, t.term, t.session_token, t.from_ts,
+       min(v.ts ORDER BY v.modify_index) AS confirmed_ts,
+       {secs('t.from_ts', 'min(v.ts ORDER BY v.modify_index)')} AS delay_s
+FROM ({TENURES}) t LEFT JOIN ({_VERSIONS}) v
+  ON v.lock_path = t.lock_path AND v.modify_index >= t.from_index
+ AND (t.to_index IS NULL OR v.modify_index < t.to_index)
+ AND v.address IS NOT NULL AND v.address <> 'unknown'
+GROUP BY t.lock_path, t.term, t.session_token, t.from_ts
+"""
+
+TENURE_WRITE_COUNTS_SQL = f"""
+SELECT t.lock_path, t.term, t.session_token, count(a.modify_index) AS n_writes,
+       count(a.modify_index) FILTER (WHERE a.outcome = 'ACCEPTED') AS n_accepted,
+       count(a.modify_index) FILTER (WHERE a.outcome = 'STALE_TOKEN') AS n_stale
+FROM ({TENURES}) t LEFT JOIN ({FENCED_AUDIT}) a
+  ON a.lock_path = t.lock_path AND a.modify_index >= t.from_index
+ AND (t.to_index IS NULL OR a.modify_index < t.to_index)
+GROUP BY t.lock_path, t.term, t.session_token
+"""
+
+JOB_FAILOVER_SUMMARY_SQL = f"""
+WITH t AS (SELECT *, regexp_extract(lock_path, '^ha/leader/([0-9a-f]{{32}})job_manager_lock$', 1) AS job_id
+           FROM ({TENURES})
+           WHERE regexp_full_match(lock_path, '^ha/leader/[0-9a-f]{{32}}job_manager_lock$')),
+vac AS (SELECT lock_path, {secs('to_ts', 'nf')} AS d
+        FROM (SELECT *, lead(from_ts) OVER (PARTITION BY lock_path ORDER BY term) AS nf FROM t)
+        WHERE to_ts IS NOT NULL AND (nf IS NULL OR nf > to_ts)),
+per AS (SELECT job_id, lock_path, count(*) AS n_tenures, count(DISTINCT session_token) AS n_tokens
+        FROM t GROUP BY job_id, lock_path)
+SELECT per.job_id, per.n_tenures, per.n_tokens,
+       coalesce((SELECT sum(d) FROM vac WHERE vac.lock_path = per.lock_path), 0.0) AS total_vacant_s,
+       coalesce(s.status, 'PENDING') AS current_status
+FROM per LEFT JOIN ({STATUS_OR_PENDING}) s ON per.job_id = s.job_id
+"""
+
+LEADER_FLAPPING_WINDOWS_SQL = f"""
+WITH a AS (SELECT * FROM ({LEADERSHIP_TRANSITIONS_SQL}) WHERE event = 'ACQUIRED')
+SELECT lock_path, time_bucket(INTERVAL 1 HOUR, ts) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_acquired, count(DISTINCT session_token) AS n_tokens
+FROM a GROUP BY lock_path, time_bucket(INTERVAL 1 HOUR, ts)
+HAVING count(*) >= {DEFAULT_FLAP_THRESHOLD}
+"""
+
+STALE_LEADER_OBSERVATIONS_SQL = f"""
+WITH o AS (SELECT lock_path, modify_index, observer, observed_at
+           FROM (SELECT DISTINCT * FROM leader_watch)),
+v AS (SELECT lock_path, modify_index AS newer_index, ts AS newer_ts FROM ({OWNER_LOG}))
+SELECT o.lock_path, o.modify_index, o.observer, o.observed_at, v.newer_index,
+       {secs('v.newer_ts', 'o.observed_at')} AS staleness_s
+FROM o ASOF JOIN v ON o.lock_path = v.lock_path AND v.newer_index > o.modify_index
+WHERE o.observed_at >= v.newer_ts
+"""
+
+STALE_WRITES_BY_WRITER_SQL = f"""
+SELECT a.writer, n.zone, count(*) AS n_writes,
+       count(*) FILTER (WHERE outcome = 'ACCEPTED') AS n_accepted,
+       count(*) FILTER (WHERE outcome = 'STALE_TOKEN') AS n_stale,
+       count(*) FILTER (WHERE outcome = 'NO_OWNER') AS n_no_owner
+FROM ({FENCED_AUDIT}) a LEFT JOIN ha_nodes n ON a.writer = n.node_id
+GROUP BY a.writer, n.zone
+"""

@@ -10,6 +10,7 @@ from keyledger.operators.joins import join_dimension
 from keyledger.operators.leases import daily_coverage, lease_sessions, live_leases, overlapping_leases
 from keyledger.operators.scan import KeyedScan
 from keyledger.plans.ingest import BEAT_KINDS, CLOSE_KIND, valid_session_beats
+from keyledger.plans.sqlparts import SESSION_LEASES, VALID_SESSION_BEATS, day, secs
 from keyledger.sources.tables import read_table
 
 # Default moment for liveness questions.
@@ -70,3 +71,63 @@ def late_renewals(spark: SparkSession, base: str, margin_s: float = DEFAULT_MARG
     return (scan.result().filter(F.col("prev_ts").isNotNull() & near)
             .select("session_id", "node_id", "prev_ts", "ts",
                     seconds_between("prev_ts", "ts").alias("gap_s"), F.col("_pttl").alias("ttl_s")))
+
+
+# Reference SQL (DuckDB) for the tests, one statement per job above.
+_AT = f"TIMESTAMPTZ '{DEFAULT_AT}+00'"
+
+SESSION_LEASES_SQL = SESSION_LEASES
+
+LIVE_SESSIONS_AT_SQL = f"""
+SELECT session_id, node_id, lease_start, lease_end, {secs(_AT, 'lease_end')} AS remaining_s
+FROM ({SESSION_LEASES}) WHERE lease_start <= {_AT} AND {_AT} < lease_end
+"""
+
+OVERLAPPING_NODE_LEASES_SQL = f"""
+WITH l AS ({SESSION_LEASES})
+SELECT a.node_id, a.session_id AS session_a, a.lease_start AS lease_start_a,
+       b.session_id AS session_b, b.lease_start AS lease_start_b,
+       greatest(a.lease_start, b.lease_start) AS overlap_start,
+       least(a.lease_end, b.lease_end) AS overlap_end
+FROM l a JOIN l b ON a.node_id = b.node_id AND a.session_id < b.session_id
+ AND a.lease_start < b.lease_end AND b.lease_start < a.lease_end
+"""
+
+SESSION_TIMEOUTS_BY_ZONE_SQL = f"""
+SELECT n.zone, {day('l.lease_end')} AS day, count(*) AS n_leases,
+       count(*) FILTER (WHERE l.end_reason = 'TIMEOUT') AS n_timeouts,
+       count(DISTINCT l.node_id) FILTER (WHERE l.end_reason = 'TIMEOUT') AS n_nodes_timed_out
+FROM ({SESSION_LEASES}) l LEFT JOIN ha_nodes n ON l.node_id = n.node_id
+GROUP BY n.zone, {day('l.lease_end')}
+"""
+
+LATE_RENEWALS_SQL = f"""
+SELECT session_id, node_id, prev_ts, ts, {secs('prev_ts', 'ts')} AS gap_s, pttl AS ttl_s FROM (
+  SELECT *, lag(ts) OVER w AS prev_ts, lag(ttl_s) OVER w AS pttl
+  FROM ({VALID_SESSION_BEATS}) WHERE kind IN ('CREATE', 'RENEW')
+  WINDOW w AS (PARTITION BY session_id ORDER BY ts, ingest_ts, kind, ttl_s, node_id))
+WHERE prev_ts IS NOT NULL
+  AND epoch_us(ts) - epoch_us(prev_ts) > CAST(pttl AS BIGINT) * 1000000 - {int(DEFAULT_MARGIN_S * 1e6)}
+  AND epoch_us(ts) - epoch_us(prev_ts) <= CAST(pttl AS BIGINT) * 1000000
+"""
+
+# Coverage stated by day grids: each lease piece within a day, unioned through
+# the running maximum of earlier ends.
+NODE_LEASE_COVERAGE_SQL = f"""
+WITH l AS (SELECT * FROM ({SESSION_LEASES}) WHERE lease_end > lease_start),
+p AS (
+  SELECT l.node_id, l.session_id, d,
+         greatest(epoch_us(lease_start), d * 86400000000) AS cs,
+         least(epoch_us(lease_end), (d + 1) * 86400000000) AS ce
+  FROM l, range(CAST(floor(epoch_us(lease_start) / 86400000000) AS BIGINT),
+                CAST(floor((epoch_us(lease_end) - 1) / 86400000000) AS BIGINT) + 1) t(d)),
+q AS (
+  SELECT *, max(ce) OVER (PARTITION BY node_id, d ORDER BY cs, ce, session_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM p WHERE ce > cs)
+SELECT node_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+       sum(greatest(0, ce - greatest(cs, coalesce(reach, cs)))) / 1e6 AS covered_s,
+       sum(greatest(0, ce - greatest(cs, coalesce(reach, cs)))) / 1e6 / 86400 AS coverage,
+       count(*) AS n_leases
+FROM q GROUP BY node_id, d
+"""

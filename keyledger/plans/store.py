@@ -13,6 +13,13 @@ from keyledger.plans.checkpoints import DEFAULT_N, retained
 from keyledger.plans.counters import counter_state
 from keyledger.plans.ingest import owner_log
 from keyledger.plans.jobs import current_graphs, current_status, valid_status_rows
+from keyledger.plans.sqlparts import (
+    COUNTER_SEGMENTS,
+    CURRENT_GRAPHS,
+    CURRENT_STATUS,
+    OWNER_LOG,
+    retained_sql,
+)
 from keyledger.sources.tables import read_table
 
 ROOT = "ha/"
@@ -96,3 +103,61 @@ def consistency_repair_plan(spark: SparkSession, base: str, n: int = DEFAULT_N)
                     F.when(listing_only & F.col("_pf").isNull(), "MALFORMED_KEY")
                     .when(listing_only, "NOT_IN_LOGS").otherwise("MISSING_FROM_STORE")
                     .alias("reason")))
+
+
+# Reference SQL (DuckDB) for the tests, one statement per job above.
+_H = "[0-9a-f]{32}"
+KEY_PATH_PARSE_SQL = f"""
+SELECT path,
+  CASE WHEN regexp_full_match(path, 'ha/(jobstatus|jobgraphs|checkpoint-counter)/{_H}')
+         THEN regexp_extract(path, '^ha/([a-z-]+)/', 1)
+       WHEN regexp_full_match(path, 'ha/checkpoints/{_H}[0-9]{{1,18}}') THEN 'checkpoints'
+       WHEN regexp_full_match(path, 'ha/leader/(resource_manager|dispatcher|rest_server)_lock')
+         OR regexp_full_match(path, 'ha/leader/{_H}job_manager_lock') THEN 'leader' END AS family,
+  CASE WHEN regexp_full_match(path, 'ha/(jobstatus|jobgraphs|checkpoint-counter)/{_H}')
+         OR regexp_full_match(path, 'ha/checkpoints/{_H}[0-9]{{1,18}}')
+         THEN substr(regexp_extract(path, '/[^/]*$'), 2, 32)
+       WHEN regexp_full_match(path, 'ha/leader/{_H}job_manager_lock') THEN substr(path, 11, 32)
+       END AS entity,
+  CASE WHEN regexp_full_match(path, 'ha/checkpoints/{_H}[0-9]{{1,18}}')
+         THEN CAST(substr(path, 48) AS BIGINT) END AS version,
+  CASE WHEN regexp_full_match(path, 'ha/leader/(resource_manager|dispatcher|rest_server)_lock')
+         THEN regexp_extract(path, '^ha/leader/(.*)_lock$', 1)
+       WHEN regexp_full_match(path, 'ha/leader/{_H}job_manager_lock') THEN 'job_manager' END AS role
+FROM kv_listing
+"""
+
+LIST_JOB_IDS_SQL = f"""
+SELECT DISTINCT regexp_extract(path, '[^/]*$') AS job_id FROM kv_listing
+WHERE starts_with(path, '{JOBGRAPH_PREFIX}') AND regexp_extract(path, '[^/]*$') <> ''
+"""
+
+LISTING_FAMILY_SUMMARY_SQL = f"""
+SELECT p.family, count(*) AS n_keys, sum(CAST(k.value_bytes AS BIGINT)) AS value_bytes,
+       count(k.session) AS n_with_session
+FROM kv_listing k JOIN ({KEY_PATH_PARSE_SQL}) p ON k.path = p.path
+GROUP BY p.family
+"""
+
+REBUILD_STORE_SNAPSHOT_SQL = f"""
+SELECT 'ha/jobstatus/' || job_id AS path, 'jobstatus' AS family, status AS value FROM ({CURRENT_STATUS})
+UNION ALL
+SELECT 'ha/jobgraphs/' || job_id, 'jobgraphs', pointer FROM ({CURRENT_GRAPHS}) WHERE op = 'PUT'
+UNION ALL
+SELECT 'ha/checkpoints/' || job_id || CAST(checkpoint_id AS VARCHAR), 'checkpoints', pointer
+FROM ({retained_sql(DEFAULT_N)})
+UNION ALL
+SELECT 'ha/checkpoint-counter/' || job_id, 'checkpoint-counter', CAST(next_value AS VARCHAR) FROM (
+  SELECT job_id, arg_max(value_after, modify_index) AS next_value, arg_max(op, modify_index) AS last_op
+  FROM ({COUNTER_SEGMENTS}) GROUP BY job_id) WHERE last_op <> 'RESET'
+UNION ALL
+SELECT lock_path, 'leader', arg_max(session_token, modify_index) FROM ({OWNER_LOG})
+GROUP BY lock_path HAVING arg_max(session_token IS NOT NULL, modify_index)
+"""
+
+LISTING_DRIFT_SQL = f"""
+SELECT coalesce(k.path, s.path) AS path, CASE WHEN s.path IS NULL THEN 'LISTING_ONLY' ELSE 'LOGS_ONLY' END AS side
+FROM (SELECT DISTINCT path FROM kv_listing) k FULL OUTER JOIN ({REBUILD_STORE_SNAPSHOT_SQL}) s
+  ON k.path = s.path
+WHERE k.path IS NULL OR s.path IS NULL
+"""

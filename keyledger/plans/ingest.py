@@ -35,20 +35,26 @@ def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def clean_job_status(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid status writes with status trimmed of spaces and tabs and upper-cased.
+def status_checked(rows: DataFrame) -> DataFrame:
+    """Status rows with ``reason`` (null when valid) and the status normalized.
 
     Valid: a ``PUT`` of ``RUNNING`` or ``DONE`` after normalizing, or any
-    ``DELETE`` (its status becomes null).
+    ``DELETE`` (its status becomes null).  No rows are removed here.
     """
-    rows = raw.dropDuplicates()
     norm = normalize_status(F.col("status"))
     reason = (F.when(~F.col("op").isin(PUT, DELETE) | F.col("op").isNull(), F.lit("UNKNOWN_OP"))
               .when((F.col("op") == PUT) & F.col("status").isNull(), F.lit("NULL_STATUS"))
               .when((F.col("op") == PUT) & ~norm.isin(*STATUSES), F.lit("UNKNOWN_STATUS")))
-    clean, quarantine = _split(rows, reason)
-    clean = clean.select("job_id", "modify_index", "ts", "op",
-                         F.when(F.col("op") == PUT, norm).alias("status"), "ingest_ts")
+    return rows.withColumn("reason", reason).withColumn(
+        "_norm", F.when(F.col("op") == PUT, norm))
+
+
+def clean_job_status(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid status writes with status trimmed of spaces and tabs and upper-cased."""
+    tagged = status_checked(raw.dropDuplicates())
+    quarantine = tagged.filter(F.col("reason").isNotNull()).drop("_norm")
+    clean = tagged.filter(F.col("reason").isNull()).select(
+        "job_id", "modify_index", "ts", "op", F.col("_norm").alias("status"), "ingest_ts")
     return clean, quarantine
 
 
@@ -70,25 +76,33 @@ def clean_checkpoints(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return winners.select(*cols), failed.select(*cols, "reason").unionByName(conflicts)
 
 
+def counter_call_reason(op: Column | None = None, arg: Column | None = None) -> Column:
+    """Why a counter call is invalid, or null: ops other than NEXT, RESET and SET with arg >= 0."""
+    op = F.col("op") if op is None else op
+    arg = F.col("arg") if arg is None else arg
+    return (F.when(~op.isin(NEXT, RESET, SET) | op.isNull(), F.lit("UNKNOWN_OP"))
+            .when((op == SET) & arg.isNull(), F.lit("SET_WITHOUT_ARG"))
+            .when((op == SET) & (arg < 0), F.lit("NEGATIVE_ARG")))
+
+
 def clean_counter_calls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid counter calls: ``NEXT`` and ``RESET`` (arg null), ``SET`` with an arg of 0 or more."""
-    rows = raw.dropDuplicates()
-    reason = (F.when(~F.col("op").isin(NEXT, RESET, SET) | F.col("op").isNull(), F.lit("UNKNOWN_OP"))
-              .when((F.col("op") == SET) & F.col("arg").isNull(), F.lit("SET_WITHOUT_ARG"))
-              .when((F.col("op") == SET) & (F.col("arg") < 0), F.lit("NEGATIVE_ARG")))
-    clean, quarantine = _split(rows, reason)
+    clean, quarantine = _split(raw.dropDuplicates(), counter_call_reason())
     clean = clean.select("job_id", "modify_index", "ts", "op",
                          F.when(F.col("op") == SET, F.col("arg")).alias("arg"), "client", "ingest_ts")
     return clean, quarantine
 
 
+def session_call_reason() -> Column:
+    """Why a session call is invalid, or null: kind must be CREATE, RENEW or DESTROY, ttl above 0."""
+    return (F.when(~F.col("kind").isin(*BEAT_KINDS, CLOSE_KIND) | F.col("kind").isNull(),
+                   F.lit("UNKNOWN_KIND"))
+            .when(~(F.col("ttl_s") > 0) | F.col("ttl_s").isNull(), F.lit("BAD_TTL")))
+
+
 def clean_session_beats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid session calls: kind exactly ``CREATE``, ``RENEW`` or ``DESTROY`` and ttl above 0."""
-    rows = raw.dropDuplicates()
-    reason = (F.when(~F.col("kind").isin(*BEAT_KINDS, CLOSE_KIND) | F.col("kind").isNull(),
-                     F.lit("UNKNOWN_KIND"))
-              .when(~(F.col("ttl_s") > 0) | F.col("ttl_s").isNull(), F.lit("BAD_TTL")))
-    return _split(rows, reason)
+    return _split(raw.dropDuplicates(), session_call_reason())
 
 
 def clean_leader_watch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -134,25 +134,41 @@ def clean_leader_watch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # ----------------------------------------------------------------- table readers
+CLEAN_TABLE_CONF = "keyledger.clean.{name}"
+
+
+def _cleaned(spark: SparkSession, base: str, name: str, cleaner, schema: str | None = None):
+    """The clean rows of log ``name``: from a published clean table if the session names one.
+
+    A scheduled run that has already written the clean tables sets
+    ``keyledger.clean.<table>`` to their folders, so later steps read them
+    instead of cleaning the raw logs again.
+    """
+    path = spark.conf.get(CLEAN_TABLE_CONF.format(name=name), None)
+    if path:
+        return spark.read.parquet(path)
+    return cleaner(read_table(spark, base, name))[0]
+
+
 def valid_status_rows(spark: SparkSession, base: str) -> DataFrame:
-    return clean_job_status(read_table(spark, base, "job_status_log"))[0]
+    return _cleaned(spark, base, "job_status_log", clean_job_status)
 
 
 def clean_checkpoint_rows(spark: SparkSession, base: str) -> DataFrame:
-    return clean_checkpoints(read_table(spark, base, "checkpoint_log"))[0]
+    return _cleaned(spark, base, "checkpoint_log", clean_checkpoints)
 
 
 def valid_counter_calls(spark: SparkSession, base: str) -> DataFrame:
-    return clean_counter_calls(read_table(spark, base, "counter_calls"))[0]
+    return _cleaned(spark, base, "counter_calls", clean_counter_calls)
 
 
 def valid_session_beats(spark: SparkSession, base: str) -> DataFrame:
-    return clean_session_beats(read_table(spark, base, "session_beats"))[0]
+    return _cleaned(spark, base, "session_beats", clean_session_beats)
 
 
 def owner_log(spark: SparkSession, base: str) -> DataFrame:
     """The agreed key versions: the owner log that the ownership jobs read."""
-    return clean_leader_watch(read_table(spark, base, "leader_watch"))[0]
+    return _cleaned(spark, base, "leader_watch", clean_leader_watch)
 
 
 def distinct_table(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -26,8 +26,9 @@ from keyledger.sources.tables import read_table
 
 LOCK, IDX = "lock_path", "modify_index"
 DEFAULT_FLAP_THRESHOLD = 3
-# Relative standard deviation of the distinct-count sketch (the allowed error is 5%).
-DISTINCT_RSD = 0.01
+# Log2 of the register count of the distinct-count sketch: 2**14 registers give a
+# relative standard error near 0.8%, and small sets are counted from exact coupon lists.
+DISTINCT_LG_K = 14
 # Rank accuracy of approximate percentiles: the error in rank is at most 1/accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -196,7 +197,8 @@ def approx_lock_watchers(spark: SparkSession, base: str) -> DataFrame:
     """Per leader key and UTC day, an estimate of the distinct nodes reading it."""
     obs = distinct_table(spark, base, "leader_watch")
     return (obs.withColumn("day", utc_day("observed_at")).groupBy(LOCK, "day")
-            .agg(F.approx_count_distinct("observer", DISTINCT_RSD).cast("double").alias("n_observers"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("observer", DISTINCT_LG_K)).cast("double")
+                 .alias("n_observers"),
                  F.count(F.lit(1)).alias("n_observations")))
 
 

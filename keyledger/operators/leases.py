@@ -18,7 +18,8 @@ from keyledger.operators.scan import KeyedScan, _names
 
 def lease_sessions(beats: DataFrame, key: str | Sequence[str] = "session_id", ts: str = "ts",
                    ttl_s: str = "ttl_s", close: str | None = None,
-                   first_of: Sequence[str] = (), tiebreak: Sequence[str] = ()) -> DataFrame:
+                   first_of: Sequence[str] = (), tiebreak: Sequence[str] = (),
+                   bound: DataFrame | None = None) -> DataFrame:
     """Group heartbeats into leases ``(lease_start, lease_end, n_beats, end_reason)``.
 
     Rows of a key go in ``ts`` order, a close after beats of the same ``ts``.
@@ -35,7 +36,7 @@ def lease_sessions(beats: DataFrame, key: str | Sequence[str] = "session_id", ts
     is_close = F.col(close) if close else F.lit(False)
     rows = beats.withColumn("_close", is_close.cast("boolean"))
     order = [ts, "_close", *tiebreak]
-    scan = KeyedScan(rows, key, order).prev([ts, "_close", ttl_s], ["_pts", "_pclose", "_pttl"])
+    scan = KeyedScan(rows, key, order, bound=bound).prev([ts, "_close", ttl_s], ["_pts", "_pclose", "_pttl"])
     gap_ok = (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_pts"))) <= \
         F.col("_pttl").cast("long") * MICROS_PER_SECOND
     cont = F.col("_pts").isNotNull() & ~F.col("_pclose") & gap_ok

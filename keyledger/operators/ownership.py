@@ -18,7 +18,8 @@ UNKNOWN = "unknown"
 
 
 def owner_changes(log: DataFrame, key: str | Sequence[str], order: str,
-                  token: str = "session_token", address: str = "address") -> DataFrame:
+                  token: str = "session_token", address: str = "address",
+                  bound: DataFrame | None = None) -> DataFrame:
     """Keep a version only when its ``(address, token)`` differs from the last one kept.
 
     Vacant versions are skipped first, so A, vacant, A gives one row.  A null
@@ -26,19 +27,20 @@ def owner_changes(log: DataFrame, key: str | Sequence[str], order: str,
     """
     held = log.filter(F.col(token).isNotNull()).withColumn(
         address, F.coalesce(F.col(address), F.lit(UNKNOWN)))
-    scan = KeyedScan(held, key, order).prev([address, token], ["_pa", "_pt"])
+    scan = KeyedScan(held, key, order, bound=bound).prev([address, token], ["_pa", "_pt"])
     same = F.col("_pa").eqNullSafe(F.col(address)) & F.col("_pt").eqNullSafe(F.col(token))
     return (scan.result().filter(F.col("_pt").isNull() | ~same).drop("_pa", "_pt"))
 
 
 def ownership_transitions(log: DataFrame, key: str | Sequence[str], order: str,
-                          token: str = "session_token", event: str = "event") -> DataFrame:
+                          token: str = "session_token", event: str = "event",
+                          bound: DataFrame | None = None) -> DataFrame:
     """``REVOKED`` for the old token and ``ACQUIRED`` for the new one at every token change.
 
     The vacant side of a change gives no row, and the key is vacant before its
     first version.  An address change alone gives nothing.
     """
-    scan = KeyedScan(log, key, order).prev(token, "_pt")
+    scan = KeyedScan(log, key, order, bound=bound).prev(token, "_pt")
     changed = ~F.col("_pt").eqNullSafe(F.col(token))
     events = F.array_compact(F.array(
         F.when(F.col("_pt").isNotNull(), F.struct(F.col("_pt").alias("t"), F.lit("REVOKED").alias("e"))),
@@ -49,14 +51,14 @@ def ownership_transitions(log: DataFrame, key: str | Sequence[str], order: str,
 
 
 def tenure_rows(log: DataFrame, key: str | Sequence[str], order: str, ts: str = "ts",
-                token: str = "session_token") -> DataFrame:
+                token: str = "session_token", bound: DataFrame | None = None) -> DataFrame:
     """Every version with ``term``, the tenure it belongs to (null for vacant versions).
 
     A tenure is a maximal run of consecutive versions with one non-null token;
     terms count from 1 per key.  ``_next_order`` and ``_next_ts`` are the next
     version's, which end a tenure when taken from its last version.
     """
-    scan = (KeyedScan(log, key, order)
+    scan = (KeyedScan(log, key, order, bound=bound)
             .prev(token, "_pt")
             .next([order, ts], ["_next_order", "_next_ts"]))
     starts = (~F.col("_pt").eqNullSafe(F.col(token)) & F.col(token).isNotNull()).cast("long")
@@ -67,14 +69,14 @@ def tenure_rows(log: DataFrame, key: str | Sequence[str], order: str, ts: str =
 
 
 def ownership_intervals(log: DataFrame, key: str | Sequence[str], order: str, ts: str = "ts",
-                        token: str = "session_token") -> DataFrame:
+                        token: str = "session_token", bound: DataFrame | None = None) -> DataFrame:
     """One row per tenure: ``(token, term, from_index, from_ts, to_index, to_ts)``.
 
     A tenure ends at the first later version whose token differs, vacant
     included; ``to_index`` and ``to_ts`` are null while the key is still held.
     """
     key = _names(key)
-    rows = tenure_rows(log, key, order, ts, token).filter(F.col("term").isNotNull())
+    rows = tenure_rows(log, key, order, ts, token, bound).filter(F.col("term").isNotNull())
     o = F.col(order)
     return (rows.groupBy(*key, "term")
             .agg(F.min(token).alias(token),
@@ -108,7 +110,7 @@ def current_owner(log: DataFrame, key: str | Sequence[str], order: str,
 
 def fence_writes(writes: DataFrame, log: DataFrame, key: str | Sequence[str], order: str,
                  token: str = "session_token", owner_token: str = "owner_token",
-                 outcome: str = "outcome") -> DataFrame:
+                 outcome: str = "outcome", bound: DataFrame | None = None) -> DataFrame:
     """Label each write by the owner at its position in ``order``.
 
     The owner is the log version with the highest ``order`` at or below the
@@ -123,7 +125,7 @@ def fence_writes(writes: DataFrame, log: DataFrame, key: str | Sequence[str], or
                           F.lit(0).alias("_w"))
     marked = writes.withColumn("_w", F.lit(1))
     both = marked.unionByName(versions, allowMissingColumns=True)
-    scan = KeyedScan(both, key, [order, "_w"]).carry(F.col("_own"), "_owner")
+    scan = KeyedScan(both, key, [order, "_w"], bound=bound).carry(F.col("_own"), "_owner")
     owner = F.col("_owner.t")
     label = (F.when(owner.isNull(), F.lit("NO_OWNER"))
              .when(F.col(token).eqNullSafe(owner), F.lit("ACCEPTED"))

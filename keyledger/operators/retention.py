@@ -40,7 +40,7 @@ def mark_retained(df: DataFrame, key: str | Sequence[str], order: str, n: int,
 
 
 def expired_versions(df: DataFrame, key: str | Sequence[str], order: str, n: int,
-                     superseded: str = "superseded_by") -> DataFrame:
+                     superseded: str = "superseded_by", bound: DataFrame | None = None) -> DataFrame:
     """Every version outside its key's newest ``n``, with the version ``n`` places later.
 
     The later version is the one whose arrival pushed it out of the retained
@@ -49,7 +49,7 @@ def expired_versions(df: DataFrame, key: str | Sequence[str], order: str, n: int
     """
     _check_n(n)
     key = _names(key)
-    scan = KeyedScan(df, key, order)
+    scan = KeyedScan(df, key, order, bound=bound)
     if not scan.split_chunks:
         w = Window.partitionBy(*key).orderBy(F.col(order))
         return (scan.result().withColumn(superseded, F.lead(F.col(order), n).over(w))

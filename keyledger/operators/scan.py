@@ -66,25 +66,33 @@ class KeyedScan:
     chunk ranges, so rows equal in it always share a chunk.  Each method adds
     columns and returns the scan, so calls chain; :meth:`result` returns the
     frame without the helper columns.
+
+    ``bound`` is an optional cheaper frame to count rows per key from, with
+    the key columns and the first order column: typically the raw table that
+    ``df`` was cleaned from.  Its count per key must be at least ``df``'s, so a
+    key that is not large in ``bound`` is not large in ``df``.  Counting a
+    two-column projection of a parquet table avoids computing ``df`` twice.
     """
 
     def __init__(self, df: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
-                 split_chunks: int | None = None):
+                 split_chunks: int | None = None, bound: DataFrame | None = None):
         self.key = _names(key)
         self.order = _names(order)
         if split_chunks is None:
-            df, split_chunks = self._assign_chunks(df)
+            df, split_chunks = self._assign_chunks(df, bound)
         self.df = df
         self.split_chunks = split_chunks
 
     # ------------------------------------------------------------------ setup
-    def _assign_chunks(self, df: DataFrame) -> tuple[DataFrame, int]:
+    def _assign_chunks(self, df: DataFrame, bound: DataFrame | None) -> tuple[DataFrame, int]:
         per_chunk = _conf_int(df, ROWS_PER_CHUNK_CONF, DEFAULT_ROWS_PER_CHUNK)
         max_keys = _conf_int(df, MAX_SPLIT_KEYS_CONF, DEFAULT_MAX_SPLIT_KEYS)
+        src = df if bound is None else bound.select(*self.key, self.order[0])
+        o_src = _numeric(src, self.order[0])
         o = _numeric(df, self.order[0])
         stats = (
-            df.groupBy(*self.key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+            src.groupBy(*self.key)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(o_src).alias("_lo"), F.max(o_src).alias("_hi"))
             .filter(F.col("_n") > per_chunk)
             .orderBy(F.col("_n").desc())
             .limit(max_keys)
@@ -103,7 +111,8 @@ class KeyedScan:
         bounds = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
         cond = [df[k].eqNullSafe(bounds[f"_hk{i}"]) for i, k in enumerate(self.key)]
         span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-        chunk = F.least(F.floor((o - F.col("_lo")) * F.col("_k") / span), F.col("_k") - 1)
+        chunk = F.least(F.greatest(F.floor((o - F.col("_lo")) * F.col("_k") / span), F.lit(0)),
+                        F.col("_k") - 1)
         out = (
             df.join(bounds, cond, "left")
             .withColumn(CHUNK, F.when(F.col("_k").isNull(), F.lit(0)).otherwise(chunk).cast("long"))

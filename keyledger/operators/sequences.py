@@ -15,7 +15,7 @@ RESET = "RESET"
 
 
 def counter_values(ops: DataFrame, key: str | Sequence[str], order: str, op: str = "op",
-                   arg: str = "arg") -> DataFrame:
+                   arg: str = "arg", bound: DataFrame | None = None) -> DataFrame:
     """Every call with ``issued`` (NEXT calls only) and ``value_after`` the call.
 
     The counter starts at 0 per key.  NEXT issues the value and adds 1, SET v
@@ -26,7 +26,7 @@ def counter_values(ops: DataFrame, key: str | Sequence[str], order: str, op: str
     """
     key = _names(key)
     is_next = F.col(op) == NEXT
-    scan = KeyedScan(ops, key, order).running(is_next.cast("long"), "_nexts")
+    scan = KeyedScan(ops, key, order, bound=bound).running(is_next.cast("long"), "_nexts")
     opener = (F.when(F.col(op) == SET, F.struct(F.col(arg).cast("long").alias("base"),
                                                F.col("_nexts").alias("seen")))
               .when(F.col(op) == RESET, F.struct(F.lit(0).cast("long").alias("base"),
@@ -42,16 +42,16 @@ def counter_values(ops: DataFrame, key: str | Sequence[str], order: str, op: str
 
 
 def assign_sequence(ops: DataFrame, key: str | Sequence[str], order: str, op: str = "op",
-                    arg: str = "arg") -> DataFrame:
+                    arg: str = "arg", bound: DataFrame | None = None) -> DataFrame:
     """The NEXT calls with their gap-free ``issued`` number."""
-    return counter_values(ops, key, order, op, arg).filter(F.col(op) == NEXT).drop("value_after")
+    return counter_values(ops, key, order, op, arg, bound).filter(F.col(op) == NEXT).drop("value_after")
 
 
 def sequence_state(ops: DataFrame, key: str | Sequence[str], order: str, op: str = "op",
-                   arg: str = "arg") -> DataFrame:
+                   arg: str = "arg", bound: DataFrame | None = None) -> DataFrame:
     """Per key, ``next_value`` (the number the counter would issue next) and the last ``order``."""
     key = _names(key)
-    values = counter_values(ops, key, order, op, arg)
+    values = counter_values(ops, key, order, op, arg, bound)
     return (values.groupBy(*key)
             .agg(F.max_by(F.col("value_after"), F.col(order)).alias("next_value"),
                  F.max_by(F.col(op), F.col(order)).alias("last_op"),
@@ -59,13 +59,13 @@ def sequence_state(ops: DataFrame, key: str | Sequence[str], order: str, op: str
 
 
 def stale_writes(commits: DataFrame, key: str | Sequence[str], order: str, read_order: str,
-                 expected: str = "expected_read_index") -> DataFrame:
+                 expected: str = "expected_read_index", bound: DataFrame | None = None) -> DataFrame:
     """Commits whose read position is not the previous commit's position (0 for the first).
 
     These are lost updates: a compare-and-set on the read position would have
     refused them.
     """
-    scan = KeyedScan(commits, key, order).prev(order, "_prev")
+    scan = KeyedScan(commits, key, order, bound=bound).prev(order, "_prev")
     return (scan.result()
             .withColumn(expected, F.coalesce(F.col("_prev"), F.lit(0).cast("long")))
             .filter(F.col(read_order) != F.col(expected))

@@ -46,7 +46,8 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str | Sequence[s
 
 
 def change_feed(log: DataFrame, key: str | Sequence[str], order: str, op: str = "op",
-                event: str = "event", existed: str = "existed_before") -> DataFrame:
+                event: str = "event", existed: str = "existed_before",
+                bound: DataFrame | None = None) -> DataFrame:
     """One ``ADDED`` row per put and one ``REMOVED`` row per delete.
 
     ``existed_before`` tells overwrites from first writes and deletes of
@@ -54,7 +55,7 @@ def change_feed(log: DataFrame, key: str | Sequence[str], order: str, op: str =
     previous row is a put.  Rows with another op are not part of the feed.
     """
     log = log.filter(F.col(op).isin(PUT, DELETE))
-    scan = KeyedScan(log, key, order).prev(op, "_prev_op")
+    scan = KeyedScan(log, key, order, bound=bound).prev(op, "_prev_op")
     return (scan.result()
             .withColumn(event, F.when(F.col(op) == PUT, "ADDED").otherwise("REMOVED"))
             .withColumn(existed, F.coalesce(F.col("_prev_op") == PUT, F.lit(False)))

@@ -19,7 +19,7 @@ from keyledger.operators.retention import (
 from keyledger.operators.scan import KeyedScan
 from keyledger.operators.sequences import assign_sequence
 from keyledger.operators.state import PUT, orphan_payloads, resolve_payloads
-from keyledger.plans.ingest import clean_checkpoint_rows, distinct_table, valid_counter_calls
+from keyledger.plans.ingest import clean_checkpoint_rows, distinct_table, raw_keys, valid_counter_calls
 from keyledger.plans.jobs import current_graphs, current_status, status_or_pending, valid_status_rows
 from keyledger.plans.sqlparts import (
     CLEAN_CHECKPOINTS,
@@ -53,7 +53,8 @@ def retain_last_checkpoints(spark: SparkSession, base: str, n: int = DEFAULT_N)
 def expired_checkpoints(spark: SparkSession, base: str, n: int = DEFAULT_N) -> DataFrame:
     """Checkpoints that retention of the newest ``n`` drops, with the one that pushed each out."""
     ckpts = clean_checkpoint_rows(spark, base).select("job_id", "checkpoint_id", "pointer")
-    return expired_versions(ckpts, "job_id", "checkpoint_id", n).select(
+    bound = raw_keys(spark, base, "checkpoint_log", "job_id", "checkpoint_id")
+    return expired_versions(ckpts, "job_id", "checkpoint_id", n, bound=bound).select(
         "job_id", "checkpoint_id", "pointer", "superseded_by")
 
 
@@ -106,7 +107,8 @@ def orphan_blobs(spark: SparkSession, base: str) -> DataFrame:
 def checkpoint_id_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of checkpoint ids skipped within each job."""
     ckpts = clean_checkpoint_rows(spark, base).select("job_id", "checkpoint_id")
-    scan = KeyedScan(ckpts, "job_id", "checkpoint_id").prev("checkpoint_id", "_prev")
+    bound = raw_keys(spark, base, "checkpoint_log", "job_id", "checkpoint_id")
+    scan = KeyedScan(ckpts, "job_id", "checkpoint_id", bound=bound).prev("checkpoint_id", "_prev")
     return (scan.result().filter(F.col("checkpoint_id") - F.col("_prev") > 1)
             .select("job_id", F.col("_prev").alias("from_checkpoint_id"),
                     F.col("checkpoint_id").alias("to_checkpoint_id"),
@@ -124,7 +126,8 @@ def top_checkpointing_jobs(spark: SparkSession, base: str, k: int = DEFAULT_TOP_
 
 def _intervals(spark: SparkSession, base: str) -> DataFrame:
     ckpts = clean_checkpoint_rows(spark, base).select("job_id", "checkpoint_id", "ts")
-    scan = KeyedScan(ckpts, "job_id", ["ts", "checkpoint_id"]).prev("ts", "_prev_ts")
+    bound = raw_keys(spark, base, "checkpoint_log", "job_id", "ts")
+    scan = KeyedScan(ckpts, "job_id", ["ts", "checkpoint_id"], bound=bound).prev("ts", "_prev_ts")
     return scan.result().withColumn("interval_s", seconds_between("_prev_ts", "ts"))
 
 
@@ -219,7 +222,8 @@ def sampled_blob_check(spark: SparkSession, base: str, fraction: float = 0.01,
 
 def unissued_checkpoint_ids(spark: SparkSession, base: str) -> DataFrame:
     """Clean checkpoints whose id the job's counter never issued."""
-    issued = (assign_sequence(valid_counter_calls(spark, base), "job_id", "modify_index")
+    bound = raw_keys(spark, base, "counter_calls", "job_id", "modify_index")
+    issued = (assign_sequence(valid_counter_calls(spark, base), "job_id", "modify_index", bound=bound)
               .select("job_id", F.col("issued").alias("checkpoint_id")).distinct())
     ckpts = clean_checkpoint_rows(spark, base).select("job_id", "checkpoint_id", "ts")
     return ckpts.join(issued, ["job_id", "checkpoint_id"], "left_anti")

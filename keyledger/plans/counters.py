@@ -6,34 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.operators.sequences import assign_sequence, sequence_state, stale_writes
-from keyledger.plans.ingest import distinct_table, valid_counter_calls
+from keyledger.plans.ingest import distinct_table, raw_keys, valid_counter_calls
 from keyledger.plans.sqlparts import COUNTER_SEGMENTS
 
 
 def assign_checkpoint_numbers(spark: SparkSession, base: str) -> DataFrame:
     """Every NEXT call with its gap-free number per job, honouring SET and RESET."""
     calls = valid_counter_calls(spark, base)
-    return assign_sequence(calls, "job_id", "modify_index").select(
+    bound = raw_keys(spark, base, "counter_calls", "job_id", "modify_index")
+    return assign_sequence(calls, "job_id", "modify_index", bound=bound).select(
         "job_id", "modify_index", "ts", "client", "issued")
 
 
 def counter_next_value(spark: SparkSession, base: str) -> DataFrame:
     """Per job, the number its counter would issue next after all calls."""
     calls = valid_counter_calls(spark, base).select("job_id", "modify_index", "op", "arg")
-    return sequence_state(calls, "job_id", "modify_index").select(
+    bound = raw_keys(spark, base, "counter_calls", "job_id", "modify_index")
+    return sequence_state(calls, "job_id", "modify_index", bound=bound).select(
         "job_id", "next_value", F.col("last_order").alias("last_modify_index"))
 
 
 def counter_state(spark: SparkSession, base: str) -> DataFrame:
     """Per job, next value, last op and last index of its counter."""
     calls = valid_counter_calls(spark, base).select("job_id", "modify_index", "op", "arg")
-    return sequence_state(calls, "job_id", "modify_index")
+    bound = raw_keys(spark, base, "counter_calls", "job_id", "modify_index")
+    return sequence_state(calls, "job_id", "modify_index", bound=bound)
 
 
 def lost_counter_updates(spark: SparkSession, base: str) -> DataFrame:
     """Commits that overwrote another writer's update, which compare-and-set would refuse."""
     commits = distinct_table(spark, base, "counter_commits")
-    return stale_writes(commits, "job_id", "modify_index", "read_index").select(
+    bound = raw_keys(spark, base, "counter_commits", "job_id", "modify_index")
+    return stale_writes(commits, "job_id", "modify_index", "read_index", bound=bound).select(
         "job_id", "modify_index", "read_index", "expected_read_index", "value", "client", "ts")
 
 

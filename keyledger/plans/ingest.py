@@ -171,6 +171,15 @@ def owner_log(spark: SparkSession, base: str) -> DataFrame:
     return _cleaned(spark, base, "leader_watch", clean_leader_watch)
 
 
+def raw_keys(spark: SparkSession, base: str, name: str, *cols: str) -> DataFrame:
+    """A projection of a raw log table: per-key row counts that bound any cleaned version.
+
+    Keyed scans count hot keys from it instead of from the cleaned frame,
+    which reads only these columns and spares computing the cleaning twice.
+    """
+    return read_table(spark, base, name).select(*cols)
+
+
 def distinct_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A log table with exact repeats counted once."""
     return read_table(spark, base, name).dropDuplicates()

@@ -19,6 +19,7 @@ from keyledger.operators.state import (
 from keyledger.plans.ingest import (
     clean_checkpoint_rows,
     distinct_table,
+    raw_keys,
     valid_counter_calls,
     valid_status_rows,
 )
@@ -76,7 +77,8 @@ def job_status_history(spark: SparkSession, base: str) -> DataFrame:
     valid = valid_status_rows(spark, base).select("job_id", "modify_index", "ts", "op", "status")
     state = F.when(F.col("op") == PUT, F.col("status"))
     rows = valid.withColumn("_state", state)
-    scan = (KeyedScan(rows, "job_id", "modify_index")
+    bound = raw_keys(spark, base, "job_status_log", "job_id", "modify_index")
+    scan = (KeyedScan(rows, "job_id", "modify_index", bound=bound)
             .prev("_state", "_prev_state")
             .next(["modify_index", "ts"], ["_next_index", "_next_ts"]))
     starts = (~F.col("_state").eqNullSafe(F.col("_prev_state"))).cast("long")
@@ -127,7 +129,8 @@ def job_status_merge(spark: SparkSession, base: str, cut: str = DEFAULT_CUT) ->
 def job_graph_change_feed(spark: SparkSession, base: str) -> DataFrame:
     """Added and removed job graph events, telling overwrites and deletes of absent graphs apart."""
     log = distinct_table(spark, base, "jobgraph_log")
-    feed = change_feed(log, "job_id", "modify_index")
+    feed = change_feed(log, "job_id", "modify_index",
+                       bound=raw_keys(spark, base, "jobgraph_log", "job_id", "modify_index"))
     return feed.select("job_id", "modify_index", "ts", "event", "existed_before", "pointer")
 
 

@@ -19,7 +19,7 @@ from keyledger.operators.ownership import (
     vacancy_intervals,
 )
 from keyledger.operators.scan import KeyedScan
-from keyledger.plans.ingest import distinct_table, owner_log
+from keyledger.plans.ingest import distinct_table, owner_log, raw_keys
 from keyledger.plans.jobs import status_or_pending, valid_status_rows
 from keyledger.plans.sqlparts import FENCED_AUDIT, OWNER_LOG, STATUS_OR_PENDING, TENURES, secs
 from keyledger.sources.tables import read_table
@@ -37,21 +37,32 @@ def _versions(spark: SparkSession, base: str) -> DataFrame:
     return owner_log(spark, base).select(LOCK, IDX, "ts", "session_token", "address")
 
 
+def _observed(spark: SparkSession, base: str) -> DataFrame:
+    """Raw observations per key: a bound on versions (and tenures) per key."""
+    return raw_keys(spark, base, "leader_watch", LOCK, IDX)
+
+
+def _observed_and_written(spark: SparkSession, base: str) -> DataFrame:
+    """Raw observations and guarded writes per key: a bound on versions plus writes."""
+    return _observed(spark, base).unionByName(raw_keys(spark, base, "fenced_writes", LOCK, IDX))
+
+
 def leader_changes(spark: SparkSession, base: str) -> DataFrame:
     """Leader key values reported only when the observed (address, token) changes."""
-    return owner_changes(_versions(spark, base), LOCK, IDX).select(
+    return owner_changes(_versions(spark, base), LOCK, IDX, bound=_observed(spark, base)).select(
         LOCK, IDX, "ts", "session_token", "address")
 
 
 def leadership_transitions(spark: SparkSession, base: str) -> DataFrame:
     """ACQUIRED and REVOKED events for every change of the token holding a leader key."""
-    return ownership_transitions(_versions(spark, base), LOCK, IDX).select(
+    return ownership_transitions(_versions(spark, base), LOCK, IDX,
+                                 bound=_observed(spark, base)).select(
         LOCK, IDX, "ts", "session_token", "event")
 
 
 def leadership_tenures(spark: SparkSession, base: str) -> DataFrame:
     """One row per unbroken holding of a leader key, with its term, start and end."""
-    return ownership_intervals(_versions(spark, base), LOCK, IDX).select(
+    return ownership_intervals(_versions(spark, base), LOCK, IDX, bound=_observed(spark, base)).select(
         LOCK, "session_token", "term", "from_index", "from_ts", "to_index", "to_ts")
 
 
@@ -64,25 +75,26 @@ def current_leaders(spark: SparkSession, base: str) -> DataFrame:
 def fenced_write_audit(spark: SparkSession, base: str) -> DataFrame:
     """Every guarded write labelled ACCEPTED, STALE_TOKEN or NO_OWNER by the owner at its index."""
     writes = distinct_table(spark, base, "fenced_writes").drop("ingest_ts")
-    return audit_writes(writes, _versions(spark, base))
+    return audit_writes(writes, _versions(spark, base), _observed_and_written(spark, base))
 
 
-def audit_writes(writes: DataFrame, versions: DataFrame) -> DataFrame:
+def audit_writes(writes: DataFrame, versions: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Label writes against an owner log (one row per version)."""
-    return fence_writes(writes, versions.select(LOCK, IDX, "session_token"), LOCK, IDX).select(
+    return fence_writes(writes, versions.select(LOCK, IDX, "session_token"), LOCK, IDX,
+                        bound=bound).select(
         LOCK, IDX, "ts", "writer", "action", "session_token", "owner_token", "outcome")
 
 
 def leader_vacancy_intervals(spark: SparkSession, base: str) -> DataFrame:
     """Periods when a leader key had no holder, and how long each lasted."""
-    tenures = ownership_intervals(_versions(spark, base), LOCK, IDX)
+    tenures = ownership_intervals(_versions(spark, base), LOCK, IDX, bound=_observed(spark, base))
     return vacancy_intervals(tenures, LOCK).select(
         LOCK, "previous_token", "vacant_from", "next_token", "vacant_to", "duration_s")
 
 
 def leader_confirmation_delay(spark: SparkSession, base: str) -> DataFrame:
     """Per tenure, how long the new holder took to publish its real address."""
-    rows = tenure_rows(_versions(spark, base), LOCK, IDX)
+    rows = tenure_rows(_versions(spark, base), LOCK, IDX, bound=_observed(spark, base))
     held = rows.filter(F.col("term").isNotNull())
     addr = F.col("address")
     confirms = addr.isNotNull() & (addr != UNKNOWN)
@@ -102,13 +114,15 @@ def tenure_write_counts(spark: SparkSession, base: str) -> DataFrame:
     had not ended; this is an as-of match done as a union with a carried value.
     """
     versions = _versions(spark, base)
-    tenures = ownership_intervals(versions, LOCK, IDX)
-    audit = audit_writes(distinct_table(spark, base, "fenced_writes").drop("ingest_ts"), versions)
+    both_bound = _observed_and_written(spark, base)
+    tenures = ownership_intervals(versions, LOCK, IDX, bound=_observed(spark, base))
+    audit = audit_writes(distinct_table(spark, base, "fenced_writes").drop("ingest_ts"), versions,
+                         both_bound)
     starts = tenures.select(LOCK, F.col("from_index").alias(IDX),
                             F.struct("term", "to_index").alias("_t"), F.lit(0).alias("_w"))
     ws = audit.select(LOCK, IDX, "outcome", F.lit(1).alias("_w"))
     both = ws.unionByName(starts, allowMissingColumns=True)
-    scan = KeyedScan(both, LOCK, [IDX, "_w"]).carry(F.col("_t"), "_cur")
+    scan = KeyedScan(both, LOCK, [IDX, "_w"], bound=both_bound).carry(F.col("_t"), "_cur")
     inside = F.col("_cur").isNotNull() & (F.col("_cur.to_index").isNull()
                                           | (F.col(IDX) < F.col("_cur.to_index")))
     counts = (scan.result().filter((F.col("_w") == 1) & inside)
@@ -128,7 +142,7 @@ def job_failover_summary(spark: SparkSession, base: str) -> DataFrame:
     job_re = rf"\Aha/leader/({JOB_ID})job_manager_lock\z"
     job = F.regexp_extract(F.col(LOCK), job_re, 1)
     job_versions = versions.filter(F.col(LOCK).rlike(job_re))
-    tenures = ownership_intervals(job_versions, LOCK, IDX)
+    tenures = ownership_intervals(job_versions, LOCK, IDX, bound=_observed(spark, base))
     vacancies = (vacancy_intervals(tenures, LOCK).groupBy(LOCK)
                  .agg(F.sum("duration_s").alias("_vac")))
     per_lock = tenures.groupBy(LOCK).agg(F.count(F.lit(1)).alias("n_tenures"),
@@ -172,7 +186,9 @@ def stale_leader_observations(spark: SparkSession, base: str) -> DataFrame:
     v = versions.select(LOCK, IDX, F.struct(F.col(IDX).alias("i"), F.col("ts").alias("t")).alias("_nv"),
                         F.lit(1).alias("_v"))
     both = o.unionByName(v, allowMissingColumns=True).withColumn("_neg", -F.col(IDX))
-    scan = KeyedScan(both, LOCK, ["_neg", "_v", "observer", "observed_at"]) \
+    seen = _observed(spark, base).select(LOCK, (-F.col(IDX)).alias("_neg"))
+    scan = KeyedScan(both, LOCK, ["_neg", "_v", "observer", "observed_at"],
+                     bound=seen.unionByName(seen)) \
         .carry(F.col("_nv"), "_next", inclusive=False)
     rows = scan.result().filter((F.col("_v") == 0) & F.col("_next").isNotNull()
                                 & (F.col("observed_at") >= F.col("_next.t")))

@@ -9,7 +9,7 @@ from keyledger.functions.columns import MICROS_PER_SECOND, seconds_between, utc_
 from keyledger.operators.joins import join_dimension
 from keyledger.operators.leases import daily_coverage, lease_sessions, live_leases, overlapping_leases
 from keyledger.operators.scan import KeyedScan
-from keyledger.plans.ingest import BEAT_KINDS, CLOSE_KIND, valid_session_beats
+from keyledger.plans.ingest import BEAT_KINDS, CLOSE_KIND, raw_keys, valid_session_beats
 from keyledger.plans.sqlparts import SESSION_LEASES, VALID_SESSION_BEATS, day, secs
 from keyledger.sources.tables import read_table
 
@@ -18,16 +18,18 @@ DEFAULT_AT = "2026-03-15 00:00:00"
 DEFAULT_MARGIN_S = 0.5
 
 
-def leases_from_beats(beats: DataFrame) -> DataFrame:
+def leases_from_beats(beats: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Leases of clean session calls: beats are CREATE and RENEW, DESTROY closes."""
     rows = beats.withColumn("_is_close", F.col("kind") == CLOSE_KIND)
     return lease_sessions(rows, "session_id", "ts", "ttl_s", close="_is_close",
-                          first_of=["node_id"], tiebreak=["ingest_ts", "kind", "ttl_s", "node_id"])
+                          first_of=["node_id"], tiebreak=["ingest_ts", "kind", "ttl_s", "node_id"],
+                          bound=bound)
 
 
 def session_leases(spark: SparkSession, base: str) -> DataFrame:
     """Lease intervals of every session, ended by a destroy or by the time to live."""
-    return leases_from_beats(valid_session_beats(spark, base)).select(
+    bound = raw_keys(spark, base, "session_beats", "session_id", "ts")
+    return leases_from_beats(valid_session_beats(spark, base), bound).select(
         "session_id", "node_id", "lease_start", "lease_end", "n_beats", "end_reason")
 
 
@@ -63,7 +65,8 @@ def session_timeouts_by_zone(spark: SparkSession, base: str) -> DataFrame:
 def late_renewals(spark: SparkSession, base: str, margin_s: float = DEFAULT_MARGIN_S) -> DataFrame:
     """Beats that came within ``margin_s`` of the previous beat's time to live running out."""
     beats = valid_session_beats(spark, base).filter(F.col("kind").isin(*BEAT_KINDS))
-    scan = KeyedScan(beats, "session_id", ["ts", "ingest_ts", "kind", "ttl_s", "node_id"]) \
+    bound = raw_keys(spark, base, "session_beats", "session_id", "ts")
+    scan = KeyedScan(beats, "session_id", ["ts", "ingest_ts", "kind", "ttl_s", "node_id"], bound=bound) \
         .prev(["ts", "ttl_s"], ["prev_ts", "_pttl"])
     gap_us = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts"))
     ttl_us = F.col("_pttl").cast("long") * MICROS_PER_SECOND

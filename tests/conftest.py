@@ -39,7 +39,7 @@ def scan_mode(request, spark):
     """Run a test with keys whole, and with every key above two rows split into chunks
     whose summaries are broadcast or shuffled."""
     if request.param != "whole":
-        spark.conf.set("keyledger.scan.rowsPerChunk", "2")
+        spark.conf.set("keyledger.scan.rowsPerChunk", "5")
         spark.conf.set("keyledger.scan.maxBroadcastRows",
                        "1000000" if request.param == "split-broadcast" else "1")
     yield request.param

@@ -50,3 +50,16 @@ def test_matches_sql_at_sf001(spark, sf001, duck_sf001, job, sql):
 @pytest.mark.parametrize("job, sql", PAIRS)
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert oracle.diff(job(spark, odd), duck_odd, sql) is None
+
+
+SCANNING = {"job_status_history", "job_graph_change_feed", "expired_checkpoints", "checkpoint_id_gaps",
+            "checkpoint_cadence", "assign_checkpoint_numbers", "counter_next_value",
+            "lost_counter_updates", "session_leases", "late_renewals", "node_lease_coverage",
+            "leader_changes", "leadership_transitions", "leadership_tenures", "fenced_write_audit",
+            "leader_vacancy_intervals", "leader_confirmation_delay", "tenure_write_counts",
+            "stale_leader_observations", "unissued_checkpoint_ids"}
+
+
+@pytest.mark.parametrize("job, sql", [p for p in PAIRS if p.id in SCANNING])
+def test_matches_sql_with_hot_keys_split(spark, sf001, duck_sf001, scan_mode, job, sql):
+    assert oracle.diff(job(spark, sf001), duck_sf001, sql) is None

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from keyledger.plans import checkpoints, leaders, sessions, store
@@ -30,6 +31,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _published(spark: SparkSession, path: str) -> bool:
+    fs, target, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS"))
+
+
 def publish(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` whole: into a staging folder, then renamed into place.
 
@@ -47,6 +53,22 @@ def publish(df: DataFrame, path: str) -> bool:
     return True
 
 
+def _row_count(spark: SparkSession, path: str) -> int:
+    """Rows of a published parquet folder, from the file footers (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    fs, root, _ = _fs(spark, path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.endswith(".parquet") and not name.startswith(("_", ".")):
+            footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
+                conf, status.getPath(), jvm.org.apache.parquet.format.converter.ParquetMetadataConverter.NO_FILTER)
+            for block in footer.getBlocks():
+                total += block.getRowCount()
+    return total
+
+
 def run_audit(spark: SparkSession, base: str, out: str, run_id: str = "latest",
               n: int = DEFAULT_N) -> dict[str, str]:
     """Write every output of one audit run; returns output name -> published folder."""
@@ -54,10 +76,19 @@ def run_audit(spark: SparkSession, base: str, out: str, run_id: str = "latest",
     root = f"{out.rstrip('/')}/{run_id}"
     paths: dict[str, str] = {}
     for name, (table, cleaner) in CLEANERS.items():
-        clean, quarantine = cleaner(read_table(spark, base, table))
         paths[name] = f"{root}/{name}"
-        publish(clean, paths[name])
-        publish(quarantine, f"{root}/{name}_quarantine")
+        quarantine_path = f"{root}/{name}_quarantine"
+        if _published(spark, paths[name]) and _published(spark, quarantine_path):
+            continue
+        # Both outputs come from one de-duplicated copy of the log, kept on the
+        # executors' memory and disk only while the two are written.
+        rows = read_table(spark, base, table).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean, quarantine = cleaner(rows, deduplicated=True)
+            publish(clean, paths[name])
+            publish(quarantine, quarantine_path)
+        finally:
+            rows.unpersist()
     saved = {t: spark.conf.get(CLEAN_TABLE_CONF.format(name=t), None) for t, _ in CLEANERS.values()}
     try:
         for name, (table, _) in CLEANERS.items():
@@ -71,7 +102,8 @@ def run_audit(spark: SparkSession, base: str, out: str, run_id: str = "latest",
         }
         for name, build in steps.items():
             paths[name] = f"{root}/{name}"
-            publish(build(), paths[name])
+            if not _published(spark, paths[name]):
+                publish(build(), paths[name])
     finally:
         for table, value in saved.items():
             key = CLEAN_TABLE_CONF.format(name=table)
@@ -87,5 +119,5 @@ def nightly_store_audit(spark: SparkSession, base: str, n: int = DEFAULT_N,
     """Run the audit and return one row per output: its name and row count."""
     out = out or scratch_path(spark, "nightly_store_audit")
     paths = run_audit(spark, base, out, run_id, n)
-    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    counts = [(name, _row_count(spark, path)) for name, path in paths.items()]
     return spark.createDataFrame(counts, "output string, n_rows bigint")

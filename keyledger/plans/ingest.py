@@ -28,6 +28,11 @@ BEAT_KINDS = ("CREATE", "RENEW")
 CLOSE_KIND = "DESTROY"
 
 
+def _once(raw: DataFrame, deduplicated: bool) -> DataFrame:
+    """Rows with exact repeats counted once (as given when already de-duplicated)."""
+    return raw if deduplicated else raw.dropDuplicates()
+
+
 def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     tagged = df.withColumn("reason", reason)
     clean = tagged.filter(F.col("reason").isNull()).drop("reason")
@@ -49,22 +54,22 @@ def status_checked(rows: DataFrame) -> DataFrame:
         "_norm", F.when(F.col("op") == PUT, norm))
 
 
-def clean_job_status(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_job_status(raw: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """Valid status writes with status trimmed of spaces and tabs and upper-cased."""
-    tagged = status_checked(raw.dropDuplicates())
+    tagged = status_checked(_once(raw, deduplicated))
     quarantine = tagged.filter(F.col("reason").isNotNull()).drop("_norm")
     clean = tagged.filter(F.col("reason").isNull()).select(
         "job_id", "modify_index", "ts", "op", F.col("_norm").alias("status"), "ingest_ts")
     return clean, quarantine
 
 
-def clean_checkpoints(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_checkpoints(raw: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """One row per ``(job_id, checkpoint_id)`` with a pointer; the highest modify_index wins.
 
     Rows with a null pointer are failed pointer writes.  Other rows of a
     checkpoint registered more than once are quarantined as conflicts.
     """
-    rows = raw.dropDuplicates()
+    rows = _once(raw, deduplicated)
     failed = rows.filter(F.col("pointer").isNull()).withColumn("reason", F.lit("FAILED_WRITE"))
     ok = rows.filter(F.col("pointer").isNotNull())
     cols = ["job_id", "checkpoint_id", "modify_index", "ts", "pointer", "ingest_ts"]
@@ -85,9 +90,9 @@ def counter_call_reason(op: Column | None = None, arg: Column | None = None) ->
             .when((op == SET) & (arg < 0), F.lit("NEGATIVE_ARG")))
 
 
-def clean_counter_calls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_counter_calls(raw: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """Valid counter calls: ``NEXT`` and ``RESET`` (arg null), ``SET`` with an arg of 0 or more."""
-    clean, quarantine = _split(raw.dropDuplicates(), counter_call_reason())
+    clean, quarantine = _split(_once(raw, deduplicated), counter_call_reason())
     clean = clean.select("job_id", "modify_index", "ts", "op",
                          F.when(F.col("op") == SET, F.col("arg")).alias("arg"), "client", "ingest_ts")
     return clean, quarantine
@@ -100,12 +105,12 @@ def session_call_reason() -> Column:
             .when(~(F.col("ttl_s") > 0) | F.col("ttl_s").isNull(), F.lit("BAD_TTL")))
 
 
-def clean_session_beats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_session_beats(raw: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """Valid session calls: kind exactly ``CREATE``, ``RENEW`` or ``DESTROY`` and ttl above 0."""
-    return _split(raw.dropDuplicates(), session_call_reason())
+    return _split(_once(raw, deduplicated), session_call_reason())
 
 
-def clean_leader_watch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_leader_watch(raw: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """One row per key version ``(lock_path, modify_index)`` whose observations agree.
 
     Observations agree when they share ``ts``, ``session_token`` and
@@ -113,7 +118,7 @@ def clean_leader_watch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     minimums and maximums, so every aggregate is computed partially in the map
     tasks and a version read by thousands of nodes shuffles a few rows.
     """
-    rows = raw.dropDuplicates()
+    rows = _once(raw, deduplicated)
 
     def agrees(c: str) -> Column:
         n_set = F.count(c)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.operators.scan import KeyedScan
 from keyledger.operators.sequences import assign_sequence, sequence_state, stale_writes
 from keyledger.plans.ingest import distinct_table, raw_keys, valid_counter_calls
 from keyledger.plans.sqlparts import COUNTER_SEGMENTS
@@ -60,3 +61,27 @@ SELECT job_id, modify_index, read_index, expected_read_index, value, client, ts
   FROM (SELECT DISTINCT * FROM counter_commits))
 WHERE read_index <> expected_read_index
 """
+
+
+def counter_commit_value_jumps(spark: SparkSession, base: str) -> DataFrame:
+    """Commits whose value is not the previous commit's value plus one (1 for a job's first).
+
+    A second sign, beside the read index, of counter updates that were lost,
+    replayed or overwritten; SET and RESET calls also show up here.
+    """
+    commits = distinct_table(spark, base, "counter_commits")
+    bound = raw_keys(spark, base, "counter_commits", "job_id", "modify_index")
+    scan = KeyedScan(commits, "job_id", "modify_index", bound=bound).prev("value", "previous_value")
+    expected = F.coalesce(F.col("previous_value") + 1, F.lit(1).cast("long"))
+    return (scan.result().filter(F.col("value") != expected)
+            .select("job_id", "modify_index", "value", "previous_value",
+                    expected.alias("expected_value"), "client", "ts"))
+
+
+COUNTER_COMMIT_VALUE_JUMPS_SQL = """
+SELECT job_id, modify_index, value, previous_value, coalesce(previous_value + 1, 1) AS expected_value,
+       client, ts
+FROM (SELECT *, lag(value) OVER (PARTITION BY job_id ORDER BY modify_index) AS previous_value
+      FROM (SELECT DISTINCT * FROM counter_commits))
+WHERE value <> coalesce(previous_value + 1, 1)
+"""

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import normalize_status
+from keyledger.functions.columns import normalize_status, utc_day
 from keyledger.operators.sequences import NEXT, RESET, SET
 from keyledger.operators.state import DELETE, PUT
 from keyledger.plans.sqlparts import (
     CLEAN_CHECKPOINTS,
+    NORM,
     OWNER_LOG,
     VALID_COUNTER_CALLS,
     VALID_SESSION_BEATS,
     VALID_STATUS,
+    day,
 )
 from keyledger.sources.tables import read_table
 
@@ -232,3 +234,55 @@ INGEST_CHECKPOINT_LOG_SQL = CLEAN_CHECKPOINTS
 INGEST_COUNTER_CALLS_SQL = VALID_COUNTER_CALLS
 INGEST_SESSION_BEATS_SQL = VALID_SESSION_BEATS
 INGEST_LEADER_WATCH_SQL = OWNER_LOG
+
+
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per log table, reason and UTC day of ``ts``: how many rows the cleaning quarantined.
+
+    Watches the health of the exporters: a reason that suddenly grows points
+    at a broken writer.  Leader observations are quarantined per key version.
+    """
+    parts = []
+    for table, cleaner in CLEANERS.values():
+        q = cleaner(read_table(spark, base, table))[1]
+        parts.append(q.select(F.lit(table).alias("table_name"), F.col("reason"),
+                              utc_day("ts").alias("day")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("table_name", "reason", "day").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH q AS (
+  SELECT 'job_status_log' AS table_name,
+         CASE WHEN op IS NULL OR op NOT IN ('PUT', 'DELETE') THEN 'UNKNOWN_OP'
+              WHEN status IS NULL THEN 'NULL_STATUS' ELSE 'UNKNOWN_STATUS' END AS reason, ts
+  FROM (SELECT DISTINCT * FROM job_status_log)
+  WHERE NOT coalesce(op = 'DELETE' OR (op = 'PUT' AND {NORM} IN ('RUNNING', 'DONE')), false)
+  UNION ALL
+  SELECT 'checkpoint_log', 'FAILED_WRITE', ts FROM (SELECT DISTINCT * FROM checkpoint_log)
+  WHERE pointer IS NULL
+  UNION ALL
+  SELECT 'checkpoint_log', 'CONFLICT', ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id, checkpoint_id ORDER BY modify_index DESC) AS rn
+    FROM (SELECT DISTINCT * FROM checkpoint_log) WHERE pointer IS NOT NULL) WHERE rn > 1
+  UNION ALL
+  SELECT 'counter_calls',
+         CASE WHEN op IS NULL OR op NOT IN ('NEXT', 'RESET', 'SET') THEN 'UNKNOWN_OP'
+              WHEN arg IS NULL THEN 'SET_WITHOUT_ARG' ELSE 'NEGATIVE_ARG' END, ts
+  FROM (SELECT DISTINCT * FROM counter_calls)
+  WHERE NOT coalesce(op IN ('NEXT', 'RESET') OR (op = 'SET' AND arg >= 0), false)
+  UNION ALL
+  SELECT 'session_beats',
+         CASE WHEN kind IS NULL OR kind NOT IN ('CREATE', 'RENEW', 'DESTROY') THEN 'UNKNOWN_KIND'
+              ELSE 'BAD_TTL' END, ts
+  FROM (SELECT DISTINCT * FROM session_beats)
+  WHERE NOT coalesce(kind IN ('CREATE', 'RENEW', 'DESTROY') AND ttl_s > 0, false)
+  UNION ALL
+  SELECT 'leader_watch', 'DISAGREEING_OBSERVATIONS', min(ts) FROM (SELECT DISTINCT * FROM leader_watch)
+  GROUP BY lock_path, modify_index
+  HAVING NOT (count(DISTINCT ts) = 1 AND count(DISTINCT coalesce(session_token, '<vacant>')) = 1
+              AND count(DISTINCT coalesce(address, '<no address>')) = 1))
+SELECT table_name, reason, {day('ts')} AS day, count(*) AS n_rows FROM q GROUP BY ALL
+"""

@@ -134,3 +134,28 @@ SELECT node_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
        count(*) AS n_leases
 FROM q GROUP BY node_id, d
 """
+
+
+def lease_handover_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per node, the time from the end of each lease to the start of the node's next lease.
+
+    Leases of a node are taken in start order; a negative gap means the next
+    lease began before the previous one ended.  The node's last lease has no
+    row.  A node with very many leases is split by the keyed scan.
+    """
+    leases = session_leases(spark, base).select("node_id", "session_id", "lease_start", "lease_end",
+                                                "end_reason")
+    scan = KeyedScan(leases, "node_id", ["lease_start", "session_id"]).next(
+        ["session_id", "lease_start"], ["next_session_id", "next_lease_start"])
+    return (scan.result().filter(F.col("next_session_id").isNotNull())
+            .select("node_id", "session_id", "lease_end", "end_reason", "next_session_id",
+                    "next_lease_start", seconds_between("lease_end", "next_lease_start").alias("gap_s")))
+
+
+LEASE_HANDOVER_GAPS_SQL = f"""
+SELECT node_id, session_id, lease_end, end_reason, next_session_id, next_lease_start,
+       {secs('lease_end', 'next_lease_start')} AS gap_s
+FROM (SELECT *, lead(session_id) OVER w AS next_session_id, lead(lease_start) OVER w AS next_lease_start
+      FROM ({SESSION_LEASES}) WINDOW w AS (PARTITION BY node_id ORDER BY lease_start, session_id))
+WHERE next_session_id IS NOT NULL
+"""

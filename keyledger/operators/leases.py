@@ -80,34 +80,43 @@ def overlapping_leases(leases: DataFrame, group: str = "node_id", ident: str = "
                        bucket_seconds: int = 3600) -> DataFrame:
     """Pairs of leases of one ``group`` value with different ``ident`` whose intervals overlap.
 
-    Intervals are half-open.  Each lease is listed under every time bucket it
-    touches and pairs are joined on ``(group, bucket)``, so only leases that
-    share a bucket are compared, never all leases of a group.  A pair is kept
-    in the bucket holding the later start, which is in both intervals, so it
-    appears once.
+    Intervals are half-open.  Of two overlapping leases, the one starting
+    second starts inside the other, so each lease is listed under every time
+    bucket its interval touches and joined, on ``(group, bucket)``, only to the
+    leases whose start falls in that bucket; then ``a.start <= b.start < a.end``
+    picks the overlaps.  The candidates are the real overlaps plus the leases
+    starting near a bucket edge, not all pairs of a group.  Pairs are reported
+    once, with ``session_a`` below ``session_b`` as text.
     """
     width = bucket_seconds * MICROS_PER_SECOND
-    live = leases.filter(F.col(end) > F.col(start))
-    spread = live.select(
-        group, ident, start, end,
+    live = leases.filter(F.col(end) > F.col(start)).select(group, ident, start, end)
+    covering = live.select(
+        *[F.col(c).alias(f"{c}_a") for c in (group, ident, start, end)],
         F.explode(F.sequence(_bucket(F.col(start), width),
                              _bucket(F.timestamp_micros(F.unix_micros(F.col(end)) - 1), width))
                   ).alias("_b"))
-    a = spread.select(*[F.col(c).alias(f"{c}_a") for c in (group, ident, start, end)],
-                      F.col("_b"))
-    b = spread.select(*[F.col(c).alias(f"{c}_b") for c in (group, ident, start, end)],
-                      F.col("_b").alias("_bb"))
-    cond = [a[f"{group}_a"] == b[f"{group}_b"], a["_b"] == b["_bb"],
-            a[f"{ident}_a"] < b[f"{ident}_b"],
-            a[f"{start}_a"] < b[f"{end}_b"], b[f"{start}_b"] < a[f"{end}_a"]]
-    pairs = a.join(b, cond, "inner")
-    later = F.greatest(F.col(f"{start}_a"), F.col(f"{start}_b"))
-    return (pairs.filter(F.col("_b") == _bucket(later, width))
-            .select(F.col(f"{group}_a").alias(group),
-                    F.col(f"{ident}_a").alias("session_a"), F.col(f"{start}_a").alias("lease_start_a"),
-                    F.col(f"{ident}_b").alias("session_b"), F.col(f"{start}_b").alias("lease_start_b"),
-                    later.alias("overlap_start"),
-                    F.least(F.col(f"{end}_a"), F.col(f"{end}_b")).alias("overlap_end")))
+    starting = live.select(*[F.col(c).alias(f"{c}_b") for c in (group, ident, start, end)],
+                           _bucket(F.col(start), width).alias("_bb"))
+    cond = [covering[f"{group}_a"] == starting[f"{group}_b"], covering["_b"] == starting["_bb"],
+            covering[f"{ident}_a"] != starting[f"{ident}_b"],
+            covering[f"{start}_a"] <= starting[f"{start}_b"],
+            starting[f"{start}_b"] < covering[f"{end}_a"]]
+    pairs = covering.join(starting, cond, "inner")
+    same_start = F.col(f"{start}_a") == F.col(f"{start}_b")
+    pairs = pairs.filter(~same_start | (F.col(f"{ident}_a") < F.col(f"{ident}_b")))
+    a_first = F.col(f"{ident}_a") < F.col(f"{ident}_b")
+
+    def pick(col_a: str, col_b: str) -> tuple:
+        return (F.when(a_first, F.col(col_a)).otherwise(F.col(col_b)),
+                F.when(a_first, F.col(col_b)).otherwise(F.col(col_a)))
+
+    sa, sb = pick(f"{ident}_a", f"{ident}_b")
+    la, lb = pick(f"{start}_a", f"{start}_b")
+    return pairs.select(
+        F.col(f"{group}_a").alias(group), sa.alias("session_a"), la.alias("lease_start_a"),
+        sb.alias("session_b"), lb.alias("lease_start_b"),
+        F.col(f"{start}_b").alias("overlap_start"),
+        F.least(F.col(f"{end}_a"), F.col(f"{end}_b")).alias("overlap_end"))
 
 
 def daily_coverage(leases: DataFrame, group: str = "node_id", start: str = "lease_start",

@@ -277,3 +277,27 @@ def test_parse_keys(spark):
     ids = list_keys(df, "app/jobgraphs/").collect()
     assert sorted(r.job_id for r in ids) == sorted([job, f"{job} ", job.upper()])
     assert list_keys(df, "other/").count() == 0
+
+
+def test_overlaps_match_all_pairs_on_random_leases(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for i in range(80):
+        node = rng.choice(["n1", "n2", "n3"])
+        s = rng.choice([0, 30, 60, 3590, 3600, 7200]) + rng.randint(0, 5000)
+        length = rng.choice([0, 10, 60, 3600, 9000])
+        rows.append((node, f"s{i:02d}", t(s), t(s + length)))
+    rows.append(("n1", "z1", t(100), t(200)))
+    rows.append(("n1", "z2", t(200), t(300)))
+    rows.append(("n1", "z3", t(100), t(150)))
+    df = spark.createDataFrame(rows, "node_id string, session_id string, lease_start timestamp, "
+                                     "lease_end timestamp")
+    got = sorted(tuple(r) for r in overlapping_leases(df, bucket_seconds=600).collect())
+    want = []
+    for a in rows:
+        for b in rows:
+            if a[0] == b[0] and a[1] < b[1] and a[2] < b[3] and b[2] < a[3] \
+                    and a[3] > a[2] and b[3] > b[2]:
+                want.append((a[0], a[1], a[2], b[1], b[2], max(a[2], b[2]), min(a[3], b[3])))
+    assert got == sorted(want)

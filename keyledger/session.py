@@ -65,9 +65,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
 
     Stream jobs run per-key state machines defined in this package inside
-    Python workers; the package is zipped into the scratch folder and added
-    with ``addPyFile`` so every executor receives it.
+    Python workers.  The package is zipped in memory, written to the shared
+    scratch folder through Hadoop's file system API (so any scheme works) and
+    added with ``addPyFile``, which hands it to every executor.
     """
+    import io
     import os
     import zipfile
 
@@ -77,14 +79,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(keyledger.__file__))
-    target = f"{scratch_path(spark, 'package')}.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{scratch_path(spark, 'package')}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(path, False)
+    try:
+        stream.write(bytearray(buf.getvalue()))
+    finally:
+        stream.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

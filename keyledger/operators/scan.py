@@ -5,7 +5,8 @@ a running count or the last value seen.  A plain window partitioned by the key
 sends all of a key's rows to one task, and when one key holds a large share of
 a table that task holds up the whole job.
 
-:class:`KeyedScan` first counts rows per key with one partial aggregate.  Keys
+:class:`KeyedScan` first counts rows per key with one partial aggregate (its
+answer is remembered per session for the same input plan).  Keys
 above ``keyledger.scan.rowsPerChunk`` rows are split into ranges of the first
 order column, sized from the key's row count; every other key stays whole.
 Windows then run per ``(key, chunk)``.  What a chunk needs from the chunks
@@ -20,6 +21,7 @@ summary is built.
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,6 +60,43 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
+_HOT_KEYS: OrderedDict = OrderedDict()
+_HOT_KEYS_LIMIT = 256
+
+
+def _hot_keys(src: DataFrame, key: list[str], order0: str, per_chunk: int,
+              max_keys: int) -> list[tuple]:
+    """Keys of ``src`` above ``per_chunk`` rows, with their order range and chunk count.
+
+    One partial aggregate and a bounded collect (at most ``max_keys`` rows, the
+    largest keys first).  The answer is remembered per session for the same
+    input plan: it only decides how keys are split into chunks, and any split
+    gives the same result, so a stale answer can cost time but never rows.
+    """
+    spark = src.sparkSession
+    try:
+        memo = (spark.sparkContext.applicationId, src.semanticHash(), tuple(key), order0,
+                per_chunk, max_keys)
+    except Exception:
+        memo = None
+    if memo is not None and memo in _HOT_KEYS:
+        _HOT_KEYS.move_to_end(memo)
+        return _HOT_KEYS[memo]
+    o = _numeric(src, order0)
+    stats = (src.groupBy(*key)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+             .filter(F.col("_n") > per_chunk)
+             .orderBy(F.col("_n").desc())
+             .limit(max_keys))
+    rows = [tuple(r[k] for k in key) + (float(r["_lo"]), float(r["_hi"]), -(-int(r["_n"]) // per_chunk))
+            for r in stats.collect()]
+    if memo is not None:
+        _HOT_KEYS[memo] = rows
+        while len(_HOT_KEYS) > _HOT_KEYS_LIMIT:
+            _HOT_KEYS.popitem(last=False)
+    return rows
+
+
 class KeyedScan:
     """A frame prepared for ordered scans within ``key`` by ``order``.
 
@@ -88,25 +127,14 @@ class KeyedScan:
         per_chunk = _conf_int(df, ROWS_PER_CHUNK_CONF, DEFAULT_ROWS_PER_CHUNK)
         max_keys = _conf_int(df, MAX_SPLIT_KEYS_CONF, DEFAULT_MAX_SPLIT_KEYS)
         src = df if bound is None else bound.select(*self.key, self.order[0])
-        o_src = _numeric(src, self.order[0])
         o = _numeric(df, self.order[0])
-        stats = (
-            src.groupBy(*self.key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(o_src).alias("_lo"), F.max(o_src).alias("_hi"))
-            .filter(F.col("_n") > per_chunk)
-            .orderBy(F.col("_n").desc())
-            .limit(max_keys)
-        )
-        hot = stats.collect()
-        if not hot:
+        rows = _hot_keys(src, self.key, self.order[0], per_chunk, max_keys)
+        if not rows:
             return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(SPLIT, F.lit(False)), 0
-        key_fields = [stats.schema[k] for k in self.key]
         schema = T.StructType(
-            [T.StructField(f"_hk{i}", f.dataType, True) for i, f in enumerate(key_fields)]
+            [T.StructField(f"_hk{i}", src.schema[k].dataType, True) for i, k in enumerate(self.key)]
             + [T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType()),
                T.StructField("_k", T.LongType())])
-        rows = [tuple(r[k] for k in self.key) + (float(r["_lo"]), float(r["_hi"]),
-                                                  -(-int(r["_n"]) // per_chunk)) for r in hot]
         n_chunks = sum(r[-1] for r in rows)
         bounds = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
         cond = [df[k].eqNullSafe(bounds[f"_hk{i}"]) for i, k in enumerate(self.key)]

@@ -56,11 +56,16 @@ def tenure_rows(log: DataFrame, key: str | Sequence[str], order: str, ts: str =
 
     A tenure is a maximal run of consecutive versions with one non-null token;
     terms count from 1 per key.  ``_next_order`` and ``_next_ts`` are the next
-    version's, which end a tenure when taken from its last version.
+    version's, which end a tenure when taken from its last version, and
+    ``_next_held`` is the next held version's ``(t, token)``, which starts the
+    following tenure.
     """
     scan = (KeyedScan(log, key, order, bound=bound)
             .prev(token, "_pt")
             .next([order, ts], ["_next_order", "_next_ts"]))
+    held_here = F.when(F.col(token).isNotNull(),
+                       F.struct(F.col(ts).alias("t"), F.col(token).alias("token")))
+    scan.carry(held_here, "_next_held", inclusive=False, reverse=True)
     starts = (~F.col("_pt").eqNullSafe(F.col(token)) & F.col(token).isNotNull()).cast("long")
     scan.running(starts, "_term")
     return (scan.result()
@@ -74,6 +79,8 @@ def ownership_intervals(log: DataFrame, key: str | Sequence[str], order: str, ts
 
     A tenure ends at the first later version whose token differs, vacant
     included; ``to_index`` and ``to_ts`` are null while the key is still held.
+    ``next_from_ts`` and ``next_token`` are the start and token of the key's
+    next tenure, null for the last one.
     """
     key = _names(key)
     rows = tenure_rows(log, key, order, ts, token, bound).filter(F.col("term").isNotNull())
@@ -82,10 +89,11 @@ def ownership_intervals(log: DataFrame, key: str | Sequence[str], order: str, ts
             .agg(F.min(token).alias(token),
                  F.min(o).alias("from_index"),
                  F.min_by(F.col(ts), o).alias("from_ts"),
-                 F.max_by(F.struct(F.col("_next_order").alias("i"), F.col("_next_ts").alias("t")), o)
-                 .alias("_end"))
+                 F.max_by(F.struct(F.col("_next_order").alias("i"), F.col("_next_ts").alias("t"),
+                                   F.col("_next_held").alias("h")), o).alias("_end"))
             .select(*key, token, F.col("term").cast("long").alias("term"), "from_index", "from_ts",
-                    F.col("_end.i").alias("to_index"), F.col("_end.t").alias("to_ts")))
+                    F.col("_end.i").alias("to_index"), F.col("_end.t").alias("to_ts"),
+                    F.col("_end.h.t").alias("next_from_ts"), F.col("_end.h.token").alias("next_token")))
 
 
 def current_owner(log: DataFrame, key: str | Sequence[str], order: str,
@@ -141,11 +149,11 @@ def vacancy_intervals(tenures: DataFrame, key: str | Sequence[str],
 
     A handover where the next tenure starts at the end of the last gives no
     row; a final vacancy has null ``next_token``, ``vacant_to`` and duration.
+    Takes the output of :func:`ownership_intervals`, which carries each
+    tenure's successor, so no further scan is needed.
     """
-    scan = KeyedScan(tenures, key, "term").next(["from_ts", token], ["_nf", "_nt"])
-    rows = scan.result().filter(F.col("to_ts").isNotNull()
-                                & (F.col("_nf").isNull() | (F.col("_nf") > F.col("to_ts"))))
+    nf = F.col("next_from_ts")
+    rows = tenures.filter(F.col("to_ts").isNotNull() & (nf.isNull() | (nf > F.col("to_ts"))))
     return rows.select(*_names(key), F.col(token).alias("previous_token"),
-                       F.col("to_ts").alias("vacant_from"), F.col("_nt").alias("next_token"),
-                       F.col("_nf").alias("vacant_to"),
-                       seconds_between(F.col("to_ts"), F.col("_nf")).alias("duration_s"))
+                       F.col("to_ts").alias("vacant_from"), F.col("next_token"),
+                       nf.alias("vacant_to"), seconds_between(F.col("to_ts"), nf).alias("duration_s"))

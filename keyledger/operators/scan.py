@@ -250,15 +250,21 @@ class KeyedScan:
         """Add a 1-based row number within the key (from the last row if ``reverse``)."""
         return self.running(F.lit(1).cast("long"), name, "sum", True, reverse)
 
-    def carry(self, expr: Column, name: str, inclusive: bool = True) -> KeyedScan:
-        """Add the last non-null value of ``expr`` at or before each row."""
+    def carry(self, expr: Column, name: str, inclusive: bool = True,
+              reverse: bool = False) -> KeyedScan:
+        """Add the last non-null value of ``expr`` at or before each row.
+
+        With ``reverse`` the scan runs from a key's last row backwards, giving
+        the first non-null value at or after each row.
+        """
         frame_end = Window.currentRow if inclusive else -1
-        w = self._window().rowsBetween(Window.unboundedPreceding, frame_end)
+        w = self._window(reverse).rowsBetween(Window.unboundedPreceding, frame_end)
         df = self.df.withColumn("_car", F.last(expr, ignorenulls=True).over(w))
         if self.split_chunks:
-            last = F.max_by(expr, F.when(expr.isNotNull(), self._order_struct()))
+            pick = F.min_by if reverse else F.max_by
+            last = pick(expr, F.when(expr.isNotNull(), self._order_struct()))
             tails = self._summary_source().groupBy(*self.key, CHUNK).agg(last.alias("_tail"))
-            wc = self._chunk_window().rowsBetween(Window.unboundedPreceding, -1)
+            wc = self._chunk_window(reverse).rowsBetween(Window.unboundedPreceding, -1)
             summary = tails.select(*self.key, CHUNK,
                                    F.last("_tail", ignorenulls=True).over(wc).alias("_carc"))
             df = self._attach(df, summary, ["_carc"])

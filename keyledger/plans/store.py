@@ -89,20 +89,23 @@ def consistency_repair_plan(spark: SparkSession, base: str, n: int = DEFAULT_N)
     gets a ``PUT`` of the value the logs leave.  Columns: path, family (null
     for paths fitting no layout), action, value, reason.  Nothing is written.
     """
-    drift = listing_drift(spark, base, n)
-    snap = rebuild_store_snapshot(spark, base, n).select("path", "family", "value")
-    plan = drift.join(snap, "path", "left")
-    parsed = parse_keys(plan.select("path").distinct(), "path", ROOT).select(
-        "path", F.col("family").alias("_pf"))
-    listing_only = F.col("side") == "LISTING_ONLY"
-    return (plan.join(parsed, "path", "left")
-            .select("path", F.coalesce(F.col("family"), F.col("_pf")).alias("family"),
-                    F.when(listing_only, "DELETE").otherwise("PUT").alias("action"),
-                    F.when(listing_only, F.lit(None).cast("string")).otherwise(F.col("value"))
-                    .alias("value"),
-                    F.when(listing_only & F.col("_pf").isNull(), "MALFORMED_KEY")
-                    .when(listing_only, "NOT_IN_LOGS").otherwise("MISSING_FROM_STORE")
-                    .alias("reason")))
+    listing = read_table(spark, base, "kv_listing").select(
+        "path", F.lit(1).alias("_l"), F.lit(0).alias("_s"), F.lit(None).cast("string").alias("family"),
+        F.lit(None).cast("string").alias("value"))
+    snap = rebuild_store_snapshot(spark, base, n).select(
+        "path", F.lit(0).alias("_l"), F.lit(1).alias("_s"), "family", "value")
+    sides = (listing.unionByName(snap).groupBy("path")
+             .agg(F.max("_l").alias("_l"), F.max("_s").alias("_s"),
+                  F.max("family").alias("_snap_family"), F.max("value").alias("value"))
+             .filter(F.col("_l") != F.col("_s")))
+    parsed = parse_keys(sides, "path", ROOT).select(
+        "path", "_l", "_snap_family", "value", F.col("family").alias("_pf"))
+    return parsed.select(
+        "path", F.coalesce(F.col("_snap_family"), F.col("_pf")).alias("family"),
+        F.when(F.col("_l") == 1, "DELETE").otherwise("PUT").alias("action"),
+        F.when(F.col("_l") == 1, F.lit(None).cast("string")).otherwise(F.col("value")).alias("value"),
+        F.when((F.col("_l") == 1) & F.col("_pf").isNull(), "MALFORMED_KEY")
+        .when(F.col("_l") == 1, "NOT_IN_LOGS").otherwise("MISSING_FROM_STORE").alias("reason"))
 
 
 # Reference SQL (DuckDB) for the tests, one statement per job above.

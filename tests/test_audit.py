@@ -42,3 +42,14 @@ def test_resume_after_a_partial_run(spark, sf001, tmp_path):
     rows = {r.output: r.n_rows for r in audit.nightly_store_audit(spark, sf001, out=out).collect()}
     assert rows["ingest_job_status_log"] == clean.count()
     assert rows["recovery_plan"] == checkpoints.recovery_plan(spark, sf001).count()
+
+
+def test_repair_plan_turns_the_listing_into_the_snapshot(spark, sf001):
+    plan = store.consistency_repair_plan(spark, sf001).collect()
+    listing = {r.path for r in ingest.read_table(spark, sf001, "kv_listing").select("path").collect()}
+    snapshot = {r.path: r.value for r in store.rebuild_store_snapshot(spark, sf001).collect()}
+    deletes = {r.path for r in plan if r.action == "DELETE"}
+    puts = {r.path: r.value for r in plan if r.action == "PUT"}
+    assert (listing - deletes) | set(puts) == set(snapshot)
+    assert all(snapshot[p] == v for p, v in puts.items())
+    assert deletes <= listing and not (set(puts) & listing)

@@ -28,6 +28,12 @@ def _brute(rows):
     for k, items in by_key.items():
         items.sort()
         run_sum, run_max, last = 0, None, None
+        after = [None] * len(items)
+        following = None
+        for i in range(len(items) - 1, -1, -1):
+            after[i] = following
+            if items[i][1] is not None:
+                following = items[i][1]
         for i, (o, v) in enumerate(items):
             prev_v = items[i - 1][1] if i else None
             prev_o = items[i - 1][0] if i else None
@@ -37,7 +43,8 @@ def _brute(rows):
             if v is not None:
                 run_max = v if run_max is None else max(run_max, v)
                 last = v
-            out[(k, o)] = (prev_o, prev_v, next_o, run_sum, reach, last, i + 1, len(items) - i)
+            out[(k, o)] = (prev_o, prev_v, next_o, run_sum, reach, last, i + 1, len(items) - i,
+                           after[i])
     return out
 
 
@@ -51,10 +58,11 @@ def test_scans_match_row_at_a_time(spark, scan_mode):
             .running(F.col("v"), "rm", how="max", inclusive=False)
             .carry(F.col("v"), "lv")
             .position("pos")
-            .position("rpos", reverse=True))
+            .position("rpos", reverse=True)
+            .carry(F.col("v"), "nv", inclusive=False, reverse=True))
     if scan_mode != "whole":
         assert scan.split_chunks > 0
-    got = {(r.k, r.o): (r.po, r.pv, r.no, r.rs, r.rm, r.lv, r.pos, r.rpos)
+    got = {(r.k, r.o): (r.po, r.pv, r.no, r.rs, r.rm, r.lv, r.pos, r.rpos, r.nv)
            for r in scan.result().collect()}
     assert got == _brute(rows)
 

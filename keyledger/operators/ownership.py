@@ -82,8 +82,14 @@ def ownership_intervals(log: DataFrame, key: str | Sequence[str], order: str, ts
     ``next_from_ts`` and ``next_token`` are the start and token of the key's
     next tenure, null for the last one.
     """
+    return tenures_from_rows(tenure_rows(log, key, order, ts, token, bound), key, order, ts, token)
+
+
+def tenures_from_rows(rows: DataFrame, key: str | Sequence[str], order: str, ts: str = "ts",
+                      token: str = "session_token") -> DataFrame:
+    """Tenures from the output of :func:`tenure_rows` (one aggregate, no further scan)."""
     key = _names(key)
-    rows = tenure_rows(log, key, order, ts, token, bound).filter(F.col("term").isNotNull())
+    rows = rows.filter(F.col("term").isNotNull())
     o = F.col(order)
     return (rows.groupBy(*key, "term")
             .agg(F.min(token).alias(token),

@@ -16,6 +16,7 @@ from keyledger.operators.ownership import (
     ownership_intervals,
     ownership_transitions,
     tenure_rows,
+    tenures_from_rows,
     vacancy_intervals,
 )
 from keyledger.operators.scan import KeyedScan
@@ -111,25 +112,25 @@ def tenure_write_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per tenure, the guarded writes it received and how many were accepted or stale.
 
     A write belongs to the tenure of its key that started at or before it and
-    had not ended; this is an as-of match done as a union with a carried value.
+    had not ended, which is the tenure of the last version at or before the
+    write when that version is held.  One carried value over versions (with
+    their tenure) and writes gives each write its owner and its tenure at once.
     """
-    versions = _versions(spark, base)
-    both_bound = _observed_and_written(spark, base)
-    tenures = ownership_intervals(versions, LOCK, IDX, bound=_observed(spark, base))
-    audit = audit_writes(distinct_table(spark, base, "fenced_writes").drop("ingest_ts"), versions,
-                         both_bound)
-    starts = tenures.select(LOCK, F.col("from_index").alias(IDX),
-                            F.struct("term", "to_index").alias("_t"), F.lit(0).alias("_w"))
-    ws = audit.select(LOCK, IDX, "outcome", F.lit(1).alias("_w"))
-    both = ws.unionByName(starts, allowMissingColumns=True)
-    scan = KeyedScan(both, LOCK, [IDX, "_w"], bound=both_bound).carry(F.col("_t"), "_cur")
-    inside = F.col("_cur").isNotNull() & (F.col("_cur.to_index").isNull()
-                                          | (F.col(IDX) < F.col("_cur.to_index")))
-    counts = (scan.result().filter((F.col("_w") == 1) & inside)
-              .groupBy(LOCK, F.col("_cur.term").alias("term"))
+    bound = _observed_and_written(spark, base)
+    rows = tenure_rows(_versions(spark, base), LOCK, IDX, bound=_observed(spark, base))
+    tenures = tenures_from_rows(rows, LOCK, IDX)
+    writes = (distinct_table(spark, base, "fenced_writes")
+              .select(LOCK, IDX, "session_token", F.lit(1).alias("_w")))
+    owners = rows.select(LOCK, IDX, F.struct(F.col("session_token").alias("t"), "term").alias("_own"),
+                         F.lit(0).alias("_w"))
+    both = writes.unionByName(owners, allowMissingColumns=True)
+    scan = KeyedScan(both, LOCK, [IDX, "_w"], bound=bound).carry(F.col("_own"), "_owner")
+    owner = F.col("_owner.t")
+    counts = (scan.result().filter((F.col("_w") == 1) & F.col("_owner.term").isNotNull())
+              .groupBy(LOCK, F.col("_owner.term").alias("term"))
               .agg(F.count(F.lit(1)).alias("n_writes"),
-                   F.count(F.when(F.col("outcome") == "ACCEPTED", 1)).alias("n_accepted"),
-                   F.count(F.when(F.col("outcome") == "STALE_TOKEN", 1)).alias("n_stale")))
+                   F.count(F.when(F.col("session_token").eqNullSafe(owner), 1)).alias("n_accepted"),
+                   F.count(F.when(~F.col("session_token").eqNullSafe(owner), 1)).alias("n_stale")))
     zero = F.lit(0).cast("long")
     return (tenures.select(LOCK, "term", "session_token").join(counts, [LOCK, "term"], "left")
             .select(LOCK, "term", "session_token",

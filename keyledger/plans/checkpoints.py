@@ -213,9 +213,19 @@ def blob_commit_latency(spark: SparkSession, base: str) -> DataFrame:
 
 def sampled_blob_check(spark: SparkSession, base: str, fraction: float = 0.01,
                        seed: int = 42) -> DataFrame:
-    """Readability of a Bernoulli sample of stored blobs; the same seed gives the same sample."""
+    """Readability of a Bernoulli sample of stored blobs; the same seed gives the same sample.
+
+    Each blob is kept when a hash of its pointer and the seed falls below
+    ``fraction``: an independent draw per blob that does not depend on how the
+    table is split into partitions, so retries and other cluster sizes pick
+    the same blobs.
+    """
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError(f"fraction must lie in [0, 1], got {fraction!r}")
+    scale = 1 << 40
     blobs = read_table(spark, base, "state_blobs").select("pointer", "kind", "payload")
-    sample = blobs.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.col("pointer"), F.lit(seed)), F.lit(scale))
+    sample = blobs.filter(draw < F.lit(int(round(fraction * scale))))
     return sample.select("pointer", "kind", F.when(F.col("payload").isNotNull(), "OK")
                          .otherwise("UNREADABLE").alias("outcome"))
 

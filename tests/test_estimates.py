@@ -75,3 +75,11 @@ def test_blob_sample_size_and_outcomes(spark, sf001):
     assert abs(len(rows) - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
     truth = {r.pointer: ("OK" if r.payload is not None else "UNREADABLE") for r in blobs.collect()}
     assert all(truth[r.pointer] == r.outcome for r in rows)
+    other = checkpoints.sampled_blob_check(spark, sf001, fraction=0.01, seed=8).collect()
+    assert sorted(other) != sorted(rows)
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert sorted(a.collect()) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)

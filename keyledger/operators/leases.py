@@ -7,12 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import (
-    MICROS_PER_DAY,
-    MICROS_PER_SECOND,
-    seconds_between,
-    utc_day,
-)
+from keyledger.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, seconds_between
 from keyledger.operators.scan import KeyedScan, _names
 
 
@@ -146,5 +141,3 @@ def daily_coverage(leases: DataFrame, group: str = "node_id", start: str = "leas
         group, F.date_from_unix_date(F.col("_d").cast("int")).alias("day"), "covered_s",
         (F.col("covered_s") / F.lit(86_400.0)).alias("coverage"), "n_leases")
 
-
-__all__ = ["daily_coverage", "lease_sessions", "live_leases", "overlapping_leases", "utc_day"]

@@ -350,3 +350,41 @@ SELECT a.writer, n.zone, count(*) AS n_writes,
 FROM ({FENCED_AUDIT}) a LEFT JOIN ha_nodes n ON a.writer = n.node_id
 GROUP BY a.writer, n.zone
 """
+
+
+def stale_token_streaks(spark: SparkSession, base: str, min_length: int = 2) -> DataFrame:
+    """Runs of consecutive stale-token writes by one writer on one leader key.
+
+    A writer that keeps writing with a token it no longer holds is a deposed
+    leader that has not noticed; each row is one run of at least
+    ``min_length`` writes with outcome STALE_TOKEN, in modify_index order among
+    that writer's writes to that key, with its first and last write.
+    """
+    audit = fenced_write_audit(spark, base).select(LOCK, "writer", IDX, "ts", "outcome")
+    stale = F.col("outcome") == "STALE_TOKEN"
+    bound = raw_keys(spark, base, "fenced_writes", LOCK, "writer", IDX)
+    scan = KeyedScan(audit, [LOCK, "writer"], IDX, bound=bound).prev("outcome", "_prev")
+    starts = (stale & ~F.coalesce(F.col("_prev") == "STALE_TOKEN", F.lit(False))).cast("long")
+    scan.running(starts, "_run")
+    runs = (scan.result().filter(stale).groupBy(LOCK, "writer", "_run")
+            .agg(F.min(IDX).alias("from_index"), F.max(IDX).alias("to_index"),
+                 F.min_by("ts", IDX).alias("from_ts"), F.max_by("ts", IDX).alias("to_ts"),
+                 F.count(F.lit(1)).alias("n_writes")))
+    return (runs.filter(F.col("n_writes") >= min_length)
+            .select(LOCK, "writer", "from_index", "to_index", "from_ts", "to_ts", "n_writes",
+                    seconds_between("from_ts", "to_ts").alias("duration_s")))
+
+
+STALE_TOKEN_STREAKS_SQL = f"""
+WITH a AS ({FENCED_AUDIT}),
+f AS (SELECT *, lag(outcome) OVER (PARTITION BY lock_path, writer ORDER BY modify_index) AS prev FROM a),
+g AS (SELECT *, sum(CASE WHEN outcome = 'STALE_TOKEN' AND coalesce(prev, '') <> 'STALE_TOKEN'
+                         THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY lock_path, writer ORDER BY modify_index ROWS UNBOUNDED PRECEDING) AS run
+      FROM f)
+SELECT lock_path, writer, min(modify_index) AS from_index, max(modify_index) AS to_index,
+       arg_min(ts, modify_index) AS from_ts, arg_max(ts, modify_index) AS to_ts, count(*) AS n_writes,
+       {secs('arg_min(ts, modify_index)', 'arg_max(ts, modify_index)')} AS duration_s
+FROM g WHERE outcome = 'STALE_TOKEN'
+GROUP BY lock_path, writer, run HAVING count(*) >= 2
+"""

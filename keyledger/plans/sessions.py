@@ -159,3 +159,29 @@ FROM (SELECT *, lead(session_id) OVER w AS next_session_id, lead(lease_start) OV
       FROM ({SESSION_LEASES}) WINDOW w AS (PARTITION BY node_id ORDER BY lease_start, session_id))
 WHERE next_session_id IS NOT NULL
 """
+
+
+def session_renewal_jitter(spark: SparkSession, base: str) -> DataFrame:
+    """Per node and UTC day: how close its renewals came to the time to live.
+
+    For every beat after a session's first, the gap since the previous beat
+    divided by that beat's time to live; 1 means the renewal came exactly as
+    the lease would have run out.  Columns: node_id, day, n_gaps, p50_ratio
+    and p99_ratio (approximate, one of the day's ratios, rank error at most
+    1/10,000), n_near_timeout (ratio above 0.9 and at most 1) and n_missed
+    (ratio above 1, a lease that had already timed out).
+    """
+    beats = valid_session_beats(spark, base).filter(F.col("kind").isin(*BEAT_KINDS))
+    bound = raw_keys(spark, base, "session_beats", "session_id", "ts")
+    scan = KeyedScan(beats, "session_id", ["ts", "ingest_ts", "kind", "ttl_s", "node_id"], bound=bound) \
+        .prev(["ts", "ttl_s"], ["_pts", "_pttl"])
+    ratio = seconds_between("_pts", "ts") / F.col("_pttl")
+    gaps = (scan.result().filter(F.col("_pts").isNotNull())
+            .select("node_id", utc_day("ts").alias("day"), ratio.alias("_r")))
+    q = F.percentile_approx("_r", [0.5, 0.99], 10_000)
+    return (gaps.groupBy("node_id", "day")
+            .agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("_q"),
+                 F.count(F.when((F.col("_r") > 0.9) & (F.col("_r") <= 1.0), 1)).alias("n_near_timeout"),
+                 F.count(F.when(F.col("_r") > 1.0, 1)).alias("n_missed"))
+            .select("node_id", "day", "n_gaps", F.col("_q")[0].alias("p50_ratio"),
+                    F.col("_q")[1].alias("p99_ratio"), "n_near_timeout", "n_missed"))

@@ -8,7 +8,7 @@ from keyledger.sources.tables import SCHEMAS, table_path
 MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store)
 RENAMED = {"retention_summary": "checkpoint_retention_summary"}
 EXTRA = ["sampled_blob_check", "approx_checkpoint_interval_quantiles", "approx_lock_watchers",
-         "approx_observation_lag_quantiles", "consistency_repair_plan"]
+         "approx_observation_lag_quantiles", "consistency_repair_plan", "session_renewal_jitter"]
 
 
 def _jobs():

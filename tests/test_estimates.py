@@ -83,3 +83,29 @@ def test_blob_sample_size_and_outcomes(spark, sf001):
         assert sorted(a.collect()) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+
+
+def test_renewal_jitter_against_brute_force(spark, sf001):
+    from keyledger.plans import sessions
+    from keyledger.plans.ingest import valid_session_beats
+
+    got = {(r.node_id, r.day): r for r in sessions.session_renewal_jitter(spark, sf001).collect()}
+    beats = (valid_session_beats(spark, sf001).filter(F.col("kind").isin("CREATE", "RENEW"))
+             .select("session_id", "node_id", "ts", "ingest_ts", "kind", "ttl_s").collect())
+    beats.sort(key=lambda r: (r.session_id, r.ts, r.ingest_ts, r.kind, r.ttl_s, r.node_id))
+    groups = {}
+    for a, b in zip(beats, beats[1:]):
+        if a.session_id != b.session_id:
+            continue
+        ratio = (b.ts - a.ts).total_seconds() / a.ttl_s
+        groups.setdefault((b.node_id, b.ts.date()), []).append(ratio)
+    assert set(got) == set(groups)
+    for k, ratios in groups.items():
+        row = got[k]
+        assert row.n_gaps == len(ratios)
+        assert row.n_near_timeout == sum(1 for x in ratios if 0.9 < x <= 1.0)
+        assert row.n_missed == sum(1 for x in ratios if x > 1.0)
+        for q, v in ((0.5, row.p50_ratio), (0.99, row.p99_ratio)):
+            nearest = min(ratios, key=lambda x: abs(x - v))
+            assert abs(nearest - v) < 1e-9
+            assert _rank_ok(ratios, nearest, q, 0.001)

@@ -5,6 +5,7 @@ from keyledger.functions.columns import (
     normalize_status,
     seconds_between,
     utc_day,
+    utc_param,
 )
 
-__all__ = ["add_seconds", "normalize_status", "seconds_between", "utc_day"]
+__all__ = ["add_seconds", "normalize_status", "seconds_between", "utc_day", "utc_param"]

@@ -39,6 +39,19 @@ def add_seconds(ts: str | Column, seconds: str | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(_col(ts)) + micros)
 
 
+def utc_param(value: str | Column) -> Column:
+    """A timestamp parameter; text without a zone or offset is read as UTC.
+
+    ``"2026-03-15 00:00:00"`` means that instant in UTC whatever the session
+    time zone; text with an offset (``...+02:00``) keeps it.
+    """
+    if isinstance(value, Column):
+        return value
+    text = str(value).strip()
+    has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0 or " UTC" in text
+    return F.lit(text if has_zone else f"{text}Z").cast("timestamp")
+
+
 def normalize_status(status: str | Column) -> Column:
     """Status text without surrounding spaces or tabs, in upper case."""
     return F.upper(F.regexp_replace(_col(status), r"^[ \t]+|[ \t]+$", ""))

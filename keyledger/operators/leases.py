@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, seconds_between
+from keyledger.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, seconds_between, utc_param
 from keyledger.operators.scan import KeyedScan, _names
 
 
@@ -61,7 +61,7 @@ def lease_sessions(beats: DataFrame, key: str | Sequence[str] = "session_id", ts
 def live_leases(leases: DataFrame, at: str | Column, start: str = "lease_start",
                 end: str = "lease_end", remaining: str = "remaining_s") -> DataFrame:
     """The leases alive at ``at`` (``start <= at < end``) with the seconds left."""
-    at_col = F.lit(at).cast("timestamp") if isinstance(at, str) else at
+    at_col = utc_param(at)
     return (leases.filter((F.col(start) <= at_col) & (at_col < F.col(end)))
             .withColumn(remaining, seconds_between(at_col, F.col(end))))
 

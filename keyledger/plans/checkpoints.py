@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import seconds_between, utc_day
+from keyledger.functions.columns import seconds_between, utc_day, utc_param
 from keyledger.operators.retention import (
     _check_n,
     expired_versions,
@@ -179,7 +179,7 @@ def restore_point_as_of(spark: SparkSession, base: str, at: str = DEFAULT_AT,
     it was written by then.
     """
     _check_n(n)
-    at_col = F.lit(at).cast("timestamp")
+    at_col = utc_param(at)
     ckpts = clean_checkpoint_rows(spark, base).filter(F.col("ts") <= at_col)
     kept = retain_last_n(ckpts, "job_id", "checkpoint_id", n)
     blobs = (read_table(spark, base, "state_blobs")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import utc_day
+from keyledger.functions.columns import utc_day, utc_param
 from keyledger.operators.scan import KeyedScan
 from keyledger.operators.state import (
     DELETE,
@@ -118,7 +118,7 @@ def job_status_merge(spark: SparkSession, base: str, cut: str = DEFAULT_CUT) ->
     """
     valid = valid_status_rows(spark, base).select("job_id", "op", "status", "modify_index",
                                                   "ingest_ts")
-    cut_col = F.lit(cut).cast("timestamp")
+    cut_col = utc_param(cut)
     snapshot = latest_state(valid.filter(F.col("ingest_ts") < cut_col).drop("ingest_ts"),
                             "job_id", "modify_index", keep_deletes=True)
     batch = valid.filter(F.col("ingest_ts") >= cut_col).drop("ingest_ts")

@@ -78,3 +78,20 @@ def test_retained_and_expired_split_the_clean_checkpoints(spark, sf001):
     clean = oracle.spark_rows(checkpoints.clean_checkpoint_rows(spark, sf001)
                               .select("job_id", "checkpoint_id"))
     assert both == clean
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from keyledger.plans import sessions as sess
+    time_jobs = [lambda: checkpoints.restore_point_as_of(spark, sf001),
+                 lambda: sess.live_sessions_at(spark, sf001, at="2026-03-03 08:00:00"),
+                 lambda: jobs.job_status_merge(spark, sf001, cut="2026-03-10 06:30:00"),
+                 lambda: jobs.daily_job_activity(spark, sf001),
+                 lambda: leaders.leader_flapping_windows(spark, sf001),
+                 lambda: sess.node_lease_coverage(spark, sf001)]
+    want = [oracle.spark_rows(job()) for job in time_jobs]
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert [oracle.spark_rows(job()) for job in time_jobs] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)

@@ -325,10 +325,9 @@ FROM per LEFT JOIN ({STATUS_OR_PENDING}) s ON per.job_id = s.job_id
 
 LEADER_FLAPPING_WINDOWS_SQL = f"""
 WITH a AS (SELECT * FROM ({LEADERSHIP_TRANSITIONS_SQL}) WHERE event = 'ACQUIRED')
-SELECT lock_path, time_bucket(INTERVAL 1 HOUR, ts) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end,
+SELECT lock_path, to_timestamp(h * 3600) AS window_start, to_timestamp((h + 1) * 3600) AS window_end,
        count(*) AS n_acquired, count(DISTINCT session_token) AS n_tokens
-FROM a GROUP BY lock_path, time_bucket(INTERVAL 1 HOUR, ts)
+FROM (SELECT *, CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) AS h FROM a) GROUP BY lock_path, h
 HAVING count(*) >= {DEFAULT_FLAP_THRESHOLD}
 """
 

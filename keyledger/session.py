@@ -1,8 +1,7 @@
 """Session and scratch-space helpers.
 
-Jobs read shared scratch space from ``spark.checkpoint.dir``, the folder the
-cluster names for checkpoints and intermediate tables.  Only when a session
-has none (a laptop or a test) does :func:`scratch_root` create a private one.
+Jobs keep intermediate tables in the session's checkpoint folder, which driver
+and executors share.  Only a local session without one gets a private folder.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -42,14 +41,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; if the session has none, creates a fresh
-    private folder, registers it as the checkpoint directory and returns it.
+    This is ``spark.checkpoint.dir``, or else the folder given to
+    ``setCheckpointDir``.  A local session with neither gets a fresh private
+    folder; on a cluster that is an error, because executors would each write
+    to a disk of their own.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that driver and executors share")
         root = tempfile.mkdtemp(prefix="keyledger-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
     return root.rstrip("/")
 
 
@@ -58,6 +62,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new scratch table and read it back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

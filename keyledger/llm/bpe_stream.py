@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import itertools
 import json
 import re
 from collections.abc import Iterable, Iterator
@@ -22,22 +23,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.tokens import load, parts, tokenizer_file
+from keyledger.llm.tokens import LETTER_BYTES, PLAIN, byte_letters, load, parts, tokenizer_file
 from keyledger.llm.words import rows
 from keyledger.session import ship_package
 
 CACHED_WORDS = 1 << 18
 
 
-class Merges:
-    """What a merge list says about tokens and about pairs of them."""
+class Merges(dict):
+    """Whether two tokens stay as they are side by side, by the merge list.
+
+    They do if no merge ever joins the piece at the right edge of the first
+    with the piece at the left edge of the second while both exist.
+    """
 
     def __init__(self, model: dict):
         self.suffix = model.get("end_of_word_suffix") or ""
         self.ids: dict[str, int] = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.edges: dict[str, tuple | None] = {}
         self.lookahead = max((len(self.symbols(a + b)) for a, b in self.rank), default=1)
 
     def symbols(self, token: str) -> list[str]:
@@ -47,53 +52,73 @@ class Merges:
             return [*word[:-1], word[-1] + self.suffix]
         return list(token)
 
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Apply the merges in their order, as defined; used on two tokens at a time."""
-        while len(symbols) > 1:
-            best = min(zip(symbols, symbols[1:]), key=lambda p: self.rank.get(p, len(self.rank)))
-            if best not in self.rank:
-                break
-            out, i = [], 0
-            while i < len(symbols):
-                pair = tuple(symbols[i:i + 2]) == best
-                out.append("".join(best) if pair else symbols[i])
-                i += 1 + pair
-            symbols = out
-        return symbols
-
-    def stays(self, left: str, right: str) -> bool:
-        """Whether the two tokens (``left`` may be empty) stay as they are side by side."""
-        key = left, right
-        if key not in self.fits:
-            if len(self.fits) >= 4 * CACHED_WORDS:
-                self.fits.clear()
-            self.fits[key] = self.merge(self.symbols(left) + self.symbols(right)) == [t for t in key if t]
-        return self.fits[key]
+    def edge_pieces(self, token: str) -> tuple | None:
+        """The pieces at the left and at the right edge while the token is merged, with their time.
+
+        None if the merges do not build the token from its symbols.
+        """
+        if token not in self.edges:
+            pieces, sides, since = self.symbols(token), ([], []), [-1, -1]
+            while len(pieces) > 1:
+                best = min(zip(pieces, pieces[1:]), key=lambda p: self.rank.get(p, len(self.rank)))
+                if best not in self.rank:
+                    break
+                out, i = [], 0
+                while i < len(pieces):
+                    pair = tuple(pieces[i:i + 2]) == best
+                    out.append("".join(best) if pair else pieces[i])
+                    i += 1 + pair
+                for side, end in enumerate((0, -1)):
+                    if out[end] != pieces[end]:
+                        sides[side].append((pieces[end], since[side], self.rank[best]))
+                        since[side] = self.rank[best]
+                pieces = out
+            for side in (0, 1):
+                sides[side].append((token, since[side], len(self.rank)))
+            self.edges[token] = sides if pieces == [token] else None
+        return self.edges[token]
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= 4 * CACHED_WORDS:
+            self.clear()
+        left, right = pair
+        pieces = self.edge_pieces(right)
+        stays = pieces is not None
+        if stays and left:
+            rank = self.rank.get
+            for a, a_born, a_gone in self.edge_pieces(left)[1]:
+                for b, b_born, b_gone in pieces[0]:
+                    # of equal merges the one further left comes first
+                    if a_born < (time := rank((a, b), -1)) < a_gone and b_born < time <= b_gone:
+                        stays = False
+        self[pair] = stays
+        return stays
 
 
 def stable_tokens(merges: Merges, symbols: Iterable[str]) -> Iterator[str]:
     """The tokens of a run of symbols, each as soon as no later symbol can change it."""
-    text: list[str] = []        # symbols since the last stable point
+    ids, lookahead = merges.ids, merges.lookahead
+    text, end = "", 0           # symbols since the last stable point, and their number
     last: list[str] = [""]      # the token that ends at each point since then
     size: list[int] = [0]       # its number of symbols
     for symbol in symbols:
-        text.append(symbol)
-        end = len(text)
-        for n in range(min(end, merges.lookahead), 0, -1):
-            token = "".join(text[end - n:])
-            if (n == 1 or token in merges.ids) and merges.stays(last[end - n], token):
+        text += symbol
+        end += 1
+        for n in range(1, min(end, lookahead) + 1):  # only one of them fits
+            token = text[end - n:]
+            if token in ids and merges[last[end - n], token]:
                 break
         last.append(token)
         size.append(n)
-        if end % (4 * merges.lookahead) == 0:
-            live = set(range(end - merges.lookahead + 1, end + 1))
+        if end % (4 * lookahead) == 0:
+            live = set(range(end - lookahead + 1, end + 1))
             while len(live) > 1:
                 live.remove(top := max(live))
                 live.add(top - size[top])
             stable = live.pop()
             yield from _path(last, size, stable)
-            text, last, size = text[stable:], last[stable:], [0, *size[stable + 1:]]
-    yield from _path(last, size, len(text))
+            text, end, last, size = text[stable:], end - stable, last[stable:], [0, *size[stable + 1:]]
+    yield from _path(last, size, end)
 
 
 def _path(last: list[str], size: list[int], end: int) -> list[str]:
@@ -119,8 +144,8 @@ class Decoder:
     def feed(self, token_id: int) -> str:
         token = self.tokens[token_id]
         if self.byte_level:
-            known = all(c in _BYTES for c in token)
-            return self.state.decode(bytes(map(_BYTES.get, token)) if known else token.encode())
+            known = all(c in LETTER_BYTES for c in token)
+            return self.state.decode(bytes(map(LETTER_BYTES.get, token)) if known else token.encode())
         space, self.first = "" if self.first else " ", False
         return space + token
 
@@ -128,16 +153,6 @@ class Decoder:
         return self.state.decode(b"", True)
 
 
-def _byte_letters() -> dict[str, int]:
-    """The visible character that byte-level tokenizers write for each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
-_BYTES = _byte_letters()
-
-
 class Transducer:
     """Encoder and decoder of one tokenizer file.
 
@@ -161,8 +176,12 @@ class Transducer:
                 normalizer = self.tokenizer.normalizer
                 part = normalizer.normalize_str(part) if normalizer else part
                 for run, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part):
-                    symbols = (c + self.merges.suffix * (i == len(run)) for i, c in enumerate(run, 1))
-                    yield from (self.merges.ids[t] for t in stable_tokens(self.merges, symbols))
+                    yield from self.encode_run(run)
+
+    def encode_run(self, run: str) -> Iterator[int]:
+        """The ids of one pre-token, given in the letters that stand for its bytes."""
+        symbols = itertools.chain(run[:-1], [run[-1] + self.merges.suffix])
+        return map(self.merges.ids.__getitem__, stable_tokens(self.merges, symbols))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         decoder = Decoder(self.tokens, self.byte_level)
@@ -184,8 +203,14 @@ class Words(dict):
     def __missing__(self, word: bytes) -> tuple[int, bytes, bytes]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = list(self.machine.encode(word.decode()))
-        found = len(ids), " ".join(map(str, ids)).encode(), "".join(self.machine.decode(ids)).encode()
+        text = word.decode()
+        plain = PLAIN.fullmatch(text)
+        if plain and plain[2]:
+            a, b = self[plain[1].encode()], self[plain[2].encode()]
+            found = a[0] + b[0], a[1] + b" " + b[1], a[2] + b" " + b[2]
+        else:
+            ids = list(self.machine.encode_run(byte_letters(text.lower())) if plain else self.machine.encode(text))
+            found = len(ids), " ".join(map(str, ids)).encode(), "".join(self.machine.decode(ids)).encode()
         if len(word) <= 64:
             self[word] = found
         return found

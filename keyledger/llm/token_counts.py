@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.tokens import load, parts, tokenizer_file
+from keyledger.llm.tokens import PLAIN, load, model_tokens, parts, tokenizer_file
 from keyledger.llm.words import rows
 from keyledger.session import ship_package
 
@@ -27,7 +27,6 @@ _PIECE = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 _WIDE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WIDE_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_PLAIN = re.compile(rb"( ?[A-Za-z]+)([.,;:!?]*)")
 
 
 def pieces(text: bytes) -> list[bytes]:
@@ -48,13 +47,14 @@ class PieceLengths(dict):
         if len(self) >= CACHED_PIECES + len(self.frequent):
             self.clear()
             self.update(self.frequent)
-        plain = _PLAIN.fullmatch(piece)
+        text = piece.decode()
+        plain = PLAIN.fullmatch(text)
         if plain and plain[2]:
-            n = self[plain[1]] + self[plain[2]]
+            n = self[plain[1].encode()] + self[plain[2].encode()]
         elif plain:  # letters after at most one space are one pre-token
-            n = len(self.tokenizer.model.tokenize(piece.decode().replace(" ", "Ġ")))
+            n = len(model_tokens(self.tokenizer, text))
         else:
-            n = len(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
+            n = len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(piece) <= 64:
             self[piece] = n
         return n

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,19 @@ from tokenizers import Tokenizer
 CACHED_WORDS = 1 << 19
 PART_BYTES = 1 << 20
 _SPACE = re.compile(rb"[\t-\r ]")
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+#: Letters whose upper and lower case map one to one and that normalizing leaves alone, then punctuation.
+PLAIN = re.compile("( ?[A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff]+)([.,;:!?]*)")
+
+
+def _byte_letters() -> dict[str, int]:
+    """The visible character that byte-level tokenizers write for each byte."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+
+
+LETTER_BYTES = _byte_letters()
+_BYTE_LETTERS = {b: c for c, b in LETTER_BYTES.items()}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,6 +47,16 @@ def load(content: str) -> Tokenizer:
     return Tokenizer.from_str(content)
 
 
+def byte_letters(text: str) -> str:
+    """The UTF-8 bytes of ``text``, each as the character that stands for it."""
+    return text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+
+
+def model_tokens(tokenizer: Tokenizer, pre_token: str) -> list:
+    """The tokens of one pre-token, straight from the tokenizer's model."""
+    return tokenizer.model.tokenize(byte_letters(pre_token))
+
+
 def parts(text: bytes, size: int = PART_BYTES) -> Iterator[bytes]:
     """``text`` in parts of about ``size`` bytes that begin at white space."""
     at = 0
@@ -53,13 +76,14 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        plain = _PLAIN.fullmatch(word)
+        text = word.decode()
+        plain = PLAIN.fullmatch(text)
         if plain and plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        elif plain:  # one lower-case run of letters is what the model itself gets
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode().lower())], "<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:  # one run of letters is one pre-token
+            found = ([t.id for t in model_tokens(self.tokenizer, text.lower())] if plain
+                     else self.tokenizer.encode(text, add_special_tokens=False).ids)
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= 64:
             self[word] = ids
         return ids

@@ -36,6 +36,7 @@ COORDINATES = 48
 MATCHES = 22
 LONG_LIST = 64
 TILE = 256
+FILTER_BITS = 1 << 24
 _SEEDS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
 _SET = ["n_shingles", "set_a", "set_b"]
 
@@ -72,8 +73,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = long.groupBy("value").agg(F.min("doc_id").alias("head"))
     families = saved(connected_components(long.join(heads, "value").select("doc_id", "head")), "families")
     wanted = pairs.select("a").union(pairs.select("b")).union(families.select("node")).distinct()
-    sets = saved(docs.join(wanted.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                 .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    wanted = saved(wanted.withColumnRenamed("a", "doc_id"), "wanted")
+    texts = _likely(docs, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = saved(texts.mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     components = connected_components(_confirmed(pairs, sets).union(_family_links(families, sets)))
     found = (classes.select(*_SET, F.col("doc_id").alias("node")).join(components, "node", "left")
              .select(*_SET, F.coalesce("component", "node").alias("component")))
@@ -118,6 +120,27 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "shingles"])
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows that are not ``wanted``, so that their texts need no shuffle.
+
+    The bit map of ``FILTER_BITS`` has a bit for every wanted id; the more ids there are, the more rows pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    filled = (wanted.select(place.alias("place")).groupBy(F.expr("place div 32").alias("at"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))"))))
+    for at, value in filled.collect():
+        bits[at] = value
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.filter(pa.array(shared.value[at // 32] >> (at % 32).astype(np.uint32) & 1 == 1)).select([0, 1])
+
+    return docs.select("doc_id", "text", place).mapInArrow(keep, "doc_id long, text string")
+
+
 def _counted(posts: DataFrame) -> DataFrame:
     """Posts whose value has other posts, with their number ``n``."""
     counts = posts.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")

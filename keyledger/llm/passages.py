@@ -16,6 +16,7 @@ passage; such groups only need their earliest member, which an aggregate finds.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,13 +39,22 @@ def split_words(text: bytes) -> list[bytes]:
     return [w for p in parts(text) for w in p.split()]
 
 
-def anchors(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For word hashes: the prefix hash at every word, and the anchor of every passage by its first word."""
+def _slide(values: np.ndarray, step: np.ufunc) -> np.ndarray:
+    """``step`` (least or greatest) over every ``BEFORE + 1`` = 16 neighbours, by doubling."""
+    for width in (1, 2, 4, 8):
+        values = step(values[:-width], values[width:])
+    return values
+
+
+def anchors(h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For word hashes: the prefix hash at every word, the least one of every passage, and all anchors."""
     prefix = runs(h, PREFIX)
     if len(h) < WINDOW:
-        return prefix, np.zeros(0, np.int64)
-    ahead = np.lib.stride_tricks.sliding_window_view(prefix, BEFORE + 1)
-    return prefix, ahead.argmin(axis=1) + np.arange(len(ahead))
+        return prefix, prefix[:0], np.zeros(0, np.int64)
+    least = _slide(prefix, np.minimum)
+    edge = np.zeros(BEFORE, np.uint64)
+    # a word is an anchor if the greatest of the least hashes around it is its own
+    return prefix, least, np.flatnonzero(_slide(np.concatenate([edge, least, edge]), np.maximum) == prefix)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,26 +70,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     named = docs.filter("doc_id is not null")
-    whole = saved(named.mapInArrow(_whole, "doc_id long, n_words long, a long, b long"), "word-sequences")
-    firsts = whole.groupBy("n_words", "a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = saved(whole.join(firsts.filter("n > 1"), ["n_words", "a", "b"]).filter("doc_id > first").select("doc_id"),
-                   "copies")
-    starts = named.mapInArrow(_anchors, "doc_id long, at int, prefix long")
+    starts = saved(named.mapInArrow(_anchors, "doc_id long, n_words long, a long, b long, at array<int>, "
+                                              "prefix array<long>"), "anchors")
+    whole = ["n_words", "a", "b"]
+    firsts = starts.groupBy(*whole).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    copies = saved(starts.join(firsts, whole).filter("doc_id > first").select("doc_id"), "copies")
+    starts = (starts.join(copies, "doc_id", "left_anti")
+              .select("doc_id", F.explode(F.arrays_zip("at", "prefix")).alias("start")).select("doc_id", "start.*"))
     counts = starts.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     repeated = (starts.join(counts, "prefix").groupBy("doc_id")
-                .agg(F.collect_list(F.struct("at", (F.col("n") > FREQUENT).alias("frequent"))).alias("hits"))
-                .join(copies, "doc_id", "left_anti"))
-    suffixes = saved(named.join(repeated, "doc_id").select("doc_id", "text", "hits.at", "hits.frequent").mapInArrow(
+                .agg(F.collect_list(F.struct("at", "prefix", (F.col("n") > FREQUENT).alias("frequent"))).alias("hits")))
+    suffixes = saved(named.join(repeated, "doc_id")
+                     .select("doc_id", "text", "hits.at", "hits.prefix", "hits.frequent").mapInArrow(
         _suffixes, "doc_id long, at int, before string, after string, prefix long, passage string"), "suffixes")
     trees = suffixes.filter("passage is null")
     groups = max(1, -(-trees.count() // GROUP_SUFFIXES))
     marks = (trees.groupBy(F.pmod("prefix", F.lit(groups)).alias("part"))
              .applyInArrow(_repeats_in_trees, "doc_id long, at int, lengths int")
-             .union(_frequent_repeats(suffixes.filter("passage is not null")))
              .union(copies.select("doc_id", F.lit(-1), F.lit(0)))
              .groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("lengths").alias("lengths")))
-    return docs.join(marks, "doc_id", "left").select("doc_id", "text", "at", "lengths").mapInArrow(
-        _without_repeats, "doc_id long, n_words long, n_removed long, kept string")
+    frequent = _frequent_repeats(suffixes.filter("passage is not null"))
+    return (docs.join(marks, "doc_id", "left").join(frequent, "doc_id", "left")
+            .select("doc_id", "text", "at", "lengths", "starts")
+            .mapInArrow(_without_repeats, "doc_id long, n_words long, n_removed long, kept string"))
 
 
 def _table(kinds: dict[str, pa.DataType], out: list[tuple]) -> pa.RecordBatch:
@@ -87,51 +100,48 @@ def _table(kinds: dict[str, pa.DataType], out: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes of the whole word sequence of texts with at least one passage."""
-    for batch in batches:
-        out = []
-        for doc, text in rows(batch):
-            words = split_words(text)
-            if len(words) >= WINDOW:
-                a, b = np.frombuffer(hashlib.blake2b(b" ".join(words), digest_size=16).digest(), np.int64)
-                out.append((doc, len(words), a, b))
-        yield _table({"doc_id": pa.int64(), "n_words": pa.int64(), "a": pa.int64(), "b": pa.int64()}, out)
-
-
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = WordHashes()
+    """Texts with at least one passage: two hashes of all their words, and their anchors."""
+    hashes = WordHashes()
+    kinds = dict.fromkeys(("doc_id", "n_words", "a", "b"), pa.int64()) | {
+        "at": pa.list_(pa.int32()), "prefix": pa.list_(pa.int64())}
     for batch in batches:
+        out = []
         for doc, text in rows(batch):
-            prefix, at = anchors(words.of(split_words(text)))
-            at = np.unique(at)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), doc), pa.int64()), pa.array(at, pa.int32()), pa.array(prefix[at].view(np.int64))],
-                ["doc_id", "at", "prefix"])
+            h = hashes.of(split_words(text))
+            if len(h) >= WINDOW:
+                prefix, _, at = anchors(h)
+                a, b = np.frombuffer(hashlib.blake2b(h.tobytes(), digest_size=16).digest(), np.int64)
+                out.append((doc, len(h), a, b, at, prefix[at].view(np.int64)))
+        yield _table(kinds, out)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words around each repeated anchor, or the whole passages of frequent ones."""
     hashes = WordHashes()
     kinds = {"doc_id": pa.int64(), "at": pa.int32(), "before": pa.binary(), "after": pa.binary(), "prefix": pa.int64(),
-             "passage": pa.binary()}
+             "passage": pa.string()}
     for batch in batches:
-        for doc, text, starts, frequent in rows(batch):
+        out = []
+        for doc, text, starts, prefixes, frequent in rows(batch):
             words = split_words(text)
-            prefix, anchor = anchors(hashes.of(words))
-            out, long = [], np.zeros(len(words), bool)
-            for at, often in zip(starts, frequent):
-                if often:
-                    long[at] = True
-                else:
-                    out.append((doc, at, b" ".join(words[max(0, at - BEFORE):at]), b" ".join(words[at:at + WINDOW]),
-                                int(prefix[at].astype(np.int64)), None))
-            for at in np.flatnonzero(long[anchor]):
-                passage = hashlib.blake2b(b" ".join(words[at:at + WINDOW]), digest_size=16).hexdigest().encode()
-                out.append((doc, at, None, None, None, passage))
-            table = _table(kinds, out)
-            text_columns = [c.cast(pa.string()) if c.type == pa.binary() else c for c in table.columns]
-            yield pa.RecordBatch.from_arrays(text_columns, list(kinds))
+            out += [(doc, at, b" ".join(words[max(0, at - BEFORE):at]), b" ".join(words[at:at + WINDOW]), prefix, None)
+                    for at, prefix, often in zip(starts, prefixes, frequent) if not often]
+            if any(frequent):
+                often = np.array(prefixes, np.int64).view(np.uint64)[np.array(frequent)]
+                for at in np.flatnonzero(np.isin(anchors(hashes.of(words))[1], often)).tolist():
+                    passage = hashlib.blake2b(b" ".join(words[at:at + WINDOW]), digest_size=16).hexdigest()
+                    out.append((doc, at, None, None, None, passage))
+            if len(out) >= GROUP_SUFFIXES:
+                yield _strings(_table(kinds, out))
+                out = []
+        yield _strings(_table(kinds, out))
+
+
+def _strings(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Texts built as bytes, as strings."""
+    return pa.RecordBatch.from_arrays([c.cast(pa.string()) if c.type == pa.binary() else c for c in batch.columns],
+                                      batch.schema.names)
 
 
 def _repeats_in_trees(group: pa.Table) -> pa.Table:
@@ -167,32 +177,34 @@ def _repeats_in_trees(group: pa.Table) -> pa.Table:
 
 
 def _frequent_repeats(passages: DataFrame) -> DataFrame:
-    """All but the earliest place of each passage that begins with a frequent prefix."""
-    first = (passages.groupBy("passage").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("passage", "first"))
-    return (passages.join(first, "passage").filter(F.struct("doc_id", "at") != F.col("first"))
-            .select("doc_id", "at", F.lit(1).alias("lengths")))
+    """Per text the ``starts`` of its passages with a frequent prefix, but for those that are the earliest."""
+    firsts = (passages.groupBy("passage").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+              .groupBy("first.doc_id").agg(F.collect_list("first.at").alias("firsts")))
+    own = passages.groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    return own.join(firsts, "doc_id", "left").select("doc_id", F.when(
+        F.col("firsts").isNull(), F.col("starts")).otherwise(F.array_except("starts", "firsts")).alias("starts"))
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.binary()}
     for batch in batches:
         out = []
-        for doc, text, at, lengths in rows(batch):
+        for doc, text, at, lengths, starts in rows(batch):
             words = split_words(text)
-            edge = np.zeros(len(words) + 1, np.int64)
+            if not at and not starts:
+                out.append((doc, len(words), 0, b" ".join(words)))
+                continue
             if at and -1 in at:
-                edge[0] = 1
-            elif at:
-                at, lengths = np.array(at), np.array(lengths)
-                for k in range(BEFORE + 1):
-                    start = at[lengths >> k & 1 == 1] - k
-                    np.add.at(edge, start, 1)
-                    np.add.at(edge, start + WINDOW, -1)
-            keep = np.cumsum(edge[:-1]) == 0
-            out.append((doc, len(words), int((~keep).sum()), b" ".join(w for w, k in zip(words, keep) if k)))
-        table = _table(kinds, out)
-        yield table.set_column(3, "kept", table["kept"].cast(pa.string()))
+                out.append((doc, len(words), len(words), b""))
+                continue
+            at, lengths = np.array(at or [], np.int64), np.array(lengths or [], np.int64)
+            begins = [np.array(starts or [], np.int64), *(at[lengths >> k & 1 == 1] - k for k in range(BEFORE + 1))]
+            begin = np.bincount(np.concatenate(begins), minlength=len(words) + 1)
+            open_now = np.cumsum(begin)
+            open_now[WINDOW:] -= open_now[:-WINDOW].copy()
+            keep = open_now[:-1] == 0
+            out.append((doc, len(words), int((~keep).sum()), b" ".join(itertools.compress(words, keep.tolist()))))
+        yield _strings(_table(kinds, out))
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:

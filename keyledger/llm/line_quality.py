@@ -28,7 +28,7 @@ FEATURES = ("any", "short", "no sentence end", "some symbols", "many symbols", "
             "line repeats", "digits", "capitals", "long words")
 TRAINING_DOCUMENTS = 4000
 LEAST_CONTENT = 0.6
-_CHAIN = 64
+_CHAIN = 16
 
 
 class Field(NamedTuple):
@@ -79,7 +79,7 @@ def label_lines(field: Field, bits: list[int]) -> list[int]:
     return labels[::-1]
 
 
-def fit_field(texts: list[tuple[list[int], bool]], steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> Field:
+def fit_field(texts: list[tuple[list[int], bool]], steps: int = 120, rate: float = 1.0, decay: float = 1e-3) -> Field:
     """Fit a field by gradient ascent on the likelihood of labelled lines.
 
     A text's label stands for all of its lines; lines that good and bad texts

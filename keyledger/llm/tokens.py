@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 PART_BYTES = 1 << 20
 _SPACE = re.compile(rb"[\t-\r ]")
 #: Letters whose upper and lower case map one to one and that normalizing leaves alone, then punctuation.

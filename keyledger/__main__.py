@@ -74,7 +74,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see: python -m keyledger list")
     params = dict(p.split("=", 1) for p in args.param)
     df = found[args.job](spark, args.base, **{k: _value(v) for k, v in params.items()})
-    audit.publish(df, args.out)
+    if not audit.publish(df, args.out):
+        parser.error(f"{args.out} already holds a result; choose another folder")
     return 0
 
 

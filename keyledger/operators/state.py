@@ -98,10 +98,10 @@ def resolve_payloads(refs: DataFrame, payloads: DataFrame, pointer: str = "point
     label = (F.when(F.col("_ptr").isNull(), F.lit("MISSING"))
              .when(~F.col("_readable"), F.lit("UNREADABLE"))
              .otherwise(F.lit("OK")))
-    if strict:
-        label = F.when(label != "OK", F.raise_error(
+    if strict:  # a filter, since Spark leaves out columns that nobody reads
+        joined = joined.filter(F.when(label != "OK", F.raise_error(
             F.concat(F.lit("unresolved pointer "), F.coalesce(F.col(pointer), F.lit("<null>")),
-                     F.lit(": "), label))).otherwise(label)
+                     F.lit(": "), label)).cast("boolean")).otherwise(True))
     out = joined.withColumn(outcome, label)
     for c in carry:
         out = out.withColumn(c, F.col(f"_c_{c}")).drop(f"_c_{c}")

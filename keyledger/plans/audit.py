@@ -69,11 +69,32 @@ def _row_count(spark: SparkSession, path: str) -> int:
     return total
 
 
+def _claim(spark: SparkSession, root: str, base: str, n: int) -> None:
+    """Note what a run reads in its folder; fail if the folder belongs to a run over something else."""
+    fs, folder, jvm = _fs(spark, base)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    inputs = "\n".join([f"n = {n}", *sorted(found)])
+    fs, note, _ = _fs(spark, f"{root}/inputs.txt")
+    if not fs.exists(note):
+        stream = fs.create(note, False)
+        stream.write(bytearray(inputs.encode()))
+        stream.close()
+    elif spark.read.text(f"{root}/inputs.txt", wholetext=True).first().value != inputs:
+        raise ValueError(f"{root} holds a run over other tables or with another n; choose another run id")
+
+
 def run_audit(spark: SparkSession, base: str, out: str, run_id: str = "latest",
               n: int = DEFAULT_N) -> dict[str, str]:
-    """Write every output of one audit run; returns output name -> published folder."""
+    """Write every output of one audit run; returns output name -> published folder.
+
+    A run that was stopped goes on where it was, as long as tables and ``n`` are the same.
+    """
     checkpoints._check_n(n)
     root = f"{out.rstrip('/')}/{run_id}"
+    _claim(spark, root, base, n)
     paths: dict[str, str] = {}
     for name, (table, cleaner) in CLEANERS.items():
         paths[name] = f"{root}/{name}"

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from keyledger.plans import audit, checkpoints, ingest, leaders, sessions, store
 
 import oracle
@@ -53,3 +55,11 @@ def test_repair_plan_turns_the_listing_into_the_snapshot(spark, sf001):
     assert (listing - deletes) | set(puts) == set(snapshot)
     assert all(snapshot[p] == v for p, v in puts.items())
     assert deletes <= listing and not (set(puts) & listing)
+
+
+def test_audit_refuses_the_folder_of_another_run(spark, data_dir, tmp_path):
+    base, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "audit")
+    audit._claim(spark, f"{out}/latest", base, 3)
+    audit._claim(spark, f"{out}/latest", base, 3)
+    with pytest.raises(ValueError, match="another n"):
+        audit.run_audit(spark, base, out, n=2)

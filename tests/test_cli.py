@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from keyledger.__main__ import available_jobs, main
 from keyledger.plans import checkpoints
 
@@ -23,5 +25,6 @@ def test_runs_a_job_with_parameters(spark, data_dir, tmp_path):
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
     assert oracle.spark_rows(got) == oracle.spark_rows(checkpoints.retain_last_checkpoints(spark, base, 2))
     before = sorted(os.listdir(out))
-    assert main(["run", "retain_last_checkpoints", "--base", base, "--out", out, "--param", "n=3"]) == 0
+    with pytest.raises(SystemExit):
+        main(["run", "retain_last_checkpoints", "--base", base, "--out", out, "--param", "n=3"])
     assert sorted(os.listdir(out)) == before

@@ -155,6 +155,8 @@ def test_resolve_payloads_and_strict(spark):
     assert got == {"p1": "OK", "p2": "UNREADABLE", "p3": "MISSING", None: "MISSING"}
     with pytest.raises(Exception):
         resolve_payloads(refs, blobs, strict=True).collect()
+    with pytest.raises(Exception):
+        resolve_payloads(refs, blobs, strict=True).count()
 
 
 def beats_frame(spark, beats, ttl=10):

@@ -208,8 +208,10 @@ class Words(dict):
         if plain and plain[2]:
             a, b = self[plain[1].encode()], self[plain[2].encode()]
             found = a[0] + b[0], a[1] + b" " + b[1], a[2] + b" " + b[2]
+        elif plain and text != text.lower():
+            found = self[text.lower().encode()]
         else:
-            ids = list(self.machine.encode_run(byte_letters(text.lower())) if plain else self.machine.encode(text))
+            ids = list(self.machine.encode_run(byte_letters(text)) if plain else self.machine.encode(text))
             found = len(ids), " ".join(map(str, ids)).encode(), "".join(self.machine.decode(ids)).encode()
         if len(word) <= 64:
             self[word] = found
@@ -224,8 +226,8 @@ def _words(content: str) -> Words:
 def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode and decode every text; return token counts and hashes of ids and decoded text.
 
-    ``tokenizer`` is the JSON content of a tokenizer that drops white space and
-    has no decoder, so words are encoded, decoded and remembered one by one.
+    ``tokenizer`` is the JSON content of a tokenizer that lower-cases, drops white
+    space and has no decoder, so words are encoded, decoded and remembered one by one.
     Both hashes run along with the text.  A null text is empty.
     """
     ship_package(docs.sparkSession)

@@ -80,8 +80,10 @@ class WordIds(dict):
         plain = PLAIN.fullmatch(text)
         if plain and plain[2]:
             ids = self[plain[1].encode()] + self[plain[2].encode()]
+        elif plain and text != text.lower():
+            ids = self[text.lower().encode()]
         else:  # one run of letters is one pre-token
-            found = ([t.id for t in model_tokens(self.tokenizer, text.lower())] if plain
+            found = ([t.id for t in model_tokens(self.tokenizer, text)] if plain
                      else self.tokenizer.encode(text, add_special_tokens=False).ids)
             ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= 64:

@@ -115,7 +115,7 @@ def run_audit(spark: SparkSession, base: str, out: str, run_id: str = "latest",
         for name, (table, _) in CLEANERS.items():
             spark.conf.set(CLEAN_TABLE_CONF.format(name=table), paths[name])
         steps = {
-            "recovery_plan": lambda: checkpoints.recovery_plan(spark, base, n),
+            "recovery_plan": lambda: checkpoints.recovery_rows(spark, base, n),
             "store_cleanup_plan": lambda: checkpoints.store_cleanup_plan(spark, base, n),
             "listing_drift": lambda: store.listing_drift(spark, base, n),
             "fenced_write_audit": lambda: leaders.fenced_write_audit(spark, base),

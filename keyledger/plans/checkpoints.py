@@ -31,6 +31,7 @@ from keyledger.plans.sqlparts import (
     retained_sql,
     secs,
 )
+from keyledger.session import saved
 from keyledger.sources.tables import read_table
 
 DEFAULT_N = 3
@@ -239,8 +240,13 @@ def unissued_checkpoint_ids(spark: SparkSession, base: str) -> DataFrame:
     return ckpts.join(issued, ["job_id", "checkpoint_id"], "left_anti")
 
 
-def recovery_plan(spark: SparkSession, base: str, n: int = DEFAULT_N) -> DataFrame:
-    """For every unfinished job with checkpoints: its status and the newest ``n`` to keep."""
+def recovery_plan(spark: SparkSession, base: str, n: int = DEFAULT_N, out: str | None = None) -> DataFrame:
+    """For every unfinished job with checkpoints: its status and the newest ``n`` to keep, written as a table."""
+    return saved(recovery_rows(spark, base, n), "recovery-plan", out)
+
+
+def recovery_rows(spark: SparkSession, base: str, n: int = DEFAULT_N) -> DataFrame:
+    """The rows of :func:`recovery_plan`."""
     _check_n(n)
     status = status_or_pending(valid_status_rows(spark, base))
     ckpts = clean_checkpoint_rows(spark, base).select("job_id", "checkpoint_id", "pointer")

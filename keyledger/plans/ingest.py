@@ -23,6 +23,7 @@ from keyledger.plans.sqlparts import (
     VALID_STATUS,
     day,
 )
+from keyledger.session import saved, scratch_path
 from keyledger.sources.tables import read_table
 
 STATUSES = ("RUNNING", "DONE")
@@ -193,29 +194,39 @@ def distinct_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ the jobs
-def ingest_job_status_log(spark: SparkSession, base: str) -> DataFrame:
+def _written(clean: DataFrame, base: str, name: str, out: str | None) -> DataFrame:
+    """Write the tables ``clean`` and ``quarantine`` under ``out`` (default: scratch space); return the clean rows."""
+    spark = clean.sparkSession
+    out = out or scratch_path(spark, name)
+    table, cleaner = CLEANERS[name]
+    _, quarantine = cleaner(distinct_table(spark, base, table), deduplicated=True)
+    saved(quarantine, name, f"{out}/quarantine")
+    return saved(clean, name, f"{out}/clean")
+
+
+def ingest_job_status_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean job status log: repeats once, status normalized, invalid rows left out."""
-    return valid_status_rows(spark, base)
+    return _written(valid_status_rows(spark, base), base, "ingest_job_status_log", out)
 
 
-def ingest_checkpoint_log(spark: SparkSession, base: str) -> DataFrame:
+def ingest_checkpoint_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean checkpoint log: one row per job checkpoint with a pointer."""
-    return clean_checkpoint_rows(spark, base)
+    return _written(clean_checkpoint_rows(spark, base), base, "ingest_checkpoint_log", out)
 
 
-def ingest_counter_calls(spark: SparkSession, base: str) -> DataFrame:
+def ingest_counter_calls(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean counter operation log for sequence numbering."""
-    return valid_counter_calls(spark, base)
+    return _written(valid_counter_calls(spark, base), base, "ingest_counter_calls", out)
 
 
-def ingest_session_beats(spark: SparkSession, base: str) -> DataFrame:
+def ingest_session_beats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean heartbeat table."""
-    return valid_session_beats(spark, base)
+    return _written(valid_session_beats(spark, base), base, "ingest_session_beats", out)
 
 
-def ingest_leader_watch(spark: SparkSession, base: str) -> DataFrame:
+def ingest_leader_watch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Owner log: one row per agreed leader key version with observation counts."""
-    return owner_log(spark, base)
+    return _written(owner_log(spark, base), base, "ingest_leader_watch", out)
 
 
 CLEANERS = {

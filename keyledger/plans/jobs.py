@@ -31,6 +31,7 @@ from keyledger.plans.sqlparts import (
     VALID_STATUS,
     day,
 )
+from keyledger.session import saved
 from keyledger.sources.tables import read_table
 
 PENDING = "PENDING"
@@ -110,11 +111,12 @@ def job_status_lookup(spark: SparkSession, base: str) -> DataFrame:
                          allowed=("RUNNING", "DONE"))
 
 
-def job_status_merge(spark: SparkSession, base: str, cut: str = DEFAULT_CUT) -> DataFrame:
+def job_status_merge(spark: SparkSession, base: str, cut: str = DEFAULT_CUT, out: str | None = None) -> DataFrame:
     """Merge the status rows ingested at or after ``cut`` into the snapshot from before it.
 
     The snapshot keeps deletes as tombstones and the higher modify_index wins,
     so the result is the per-job last row of the whole log for every cut.
+    It is written as a new version of the snapshot table, to the new folder ``out``.
     """
     valid = valid_status_rows(spark, base).select("job_id", "op", "status", "modify_index",
                                                   "ingest_ts")
@@ -122,8 +124,8 @@ def job_status_merge(spark: SparkSession, base: str, cut: str = DEFAULT_CUT) ->
     snapshot = latest_state(valid.filter(F.col("ingest_ts") < cut_col).drop("ingest_ts"),
                             "job_id", "modify_index", keep_deletes=True)
     batch = valid.filter(F.col("ingest_ts") >= cut_col).drop("ingest_ts")
-    return apply_changes(snapshot, batch, "job_id", "modify_index").select(
-        "job_id", "op", "status", "modify_index")
+    return saved(apply_changes(snapshot, batch, "job_id", "modify_index").select(
+        "job_id", "op", "status", "modify_index"), "job-status", out)
 
 
 def job_graph_change_feed(spark: SparkSession, base: str) -> DataFrame:

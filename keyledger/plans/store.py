@@ -20,6 +20,7 @@ from keyledger.plans.sqlparts import (
     OWNER_LOG,
     retained_sql,
 )
+from keyledger.session import saved
 from keyledger.sources.tables import read_table
 
 ROOT = "ha/"
@@ -47,9 +48,14 @@ def listing_family_summary(spark: SparkSession, base: str, root: str = ROOT) ->
         F.count("session").alias("n_with_session"))
 
 
-def rebuild_store_snapshot(spark: SparkSession, base: str, n: int = DEFAULT_N,
-                           root: str = ROOT) -> DataFrame:
-    """The store's content at the end of the logs: every present key with its value."""
+def rebuild_store_snapshot(spark: SparkSession, base: str, n: int = DEFAULT_N, root: str = ROOT,
+                           out: str | None = None) -> DataFrame:
+    """The store's content at the end of the logs, every present key with its value, written as a table."""
+    return saved(store_snapshot(spark, base, n, root), "store-snapshot", out)
+
+
+def store_snapshot(spark: SparkSession, base: str, n: int = DEFAULT_N, root: str = ROOT) -> DataFrame:
+    """The rows of :func:`rebuild_store_snapshot`."""
     status = current_status(valid_status_rows(spark, base)).select(
         F.concat(F.lit(f"{root}jobstatus/"), "job_id").alias("path"),
         F.lit("jobstatus").alias("family"), F.col("status").alias("value"))
@@ -73,7 +79,7 @@ def listing_drift(spark: SparkSession, base: str, n: int = DEFAULT_N) -> DataFra
     """Keys present in only one of the listing and the log snapshot, compared byte for byte."""
     listing = read_table(spark, base, "kv_listing").select("path", F.lit(1).alias("_l"),
                                                            F.lit(0).alias("_s"))
-    snap = rebuild_store_snapshot(spark, base, n).select("path", F.lit(0).alias("_l"),
+    snap = store_snapshot(spark, base, n).select("path", F.lit(0).alias("_l"),
                                                          F.lit(1).alias("_s"))
     sides = (listing.unionByName(snap).groupBy("path")
              .agg(F.max("_l").alias("_l"), F.max("_s").alias("_s")))
@@ -92,7 +98,7 @@ def consistency_repair_plan(spark: SparkSession, base: str, n: int = DEFAULT_N)
     listing = read_table(spark, base, "kv_listing").select(
         "path", F.lit(1).alias("_l"), F.lit(0).alias("_s"), F.lit(None).cast("string").alias("family"),
         F.lit(None).cast("string").alias("value"))
-    snap = rebuild_store_snapshot(spark, base, n).select(
+    snap = store_snapshot(spark, base, n).select(
         "path", F.lit(0).alias("_l"), F.lit(1).alias("_s"), "family", "value")
     sides = (listing.unionByName(snap).groupBy("path")
              .agg(F.max("_l").alias("_l"), F.max("_s").alias("_s"),

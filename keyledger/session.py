@@ -62,9 +62,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new scratch table and read it back, which cuts its lineage."""
-    path = scratch_path(df.sparkSession, name)
+def saved(df: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Write ``df`` as a table and read it back, which cuts its lineage.
+
+    The table is the new folder ``out``, or one in scratch space.  A folder that
+    exists is an error, so running a job again never adds rows to a table.
+    """
+    path = out or scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from keyledger.__main__ import available_jobs, main
-from keyledger.plans import checkpoints
+from keyledger.plans import checkpoints, ingest
 
 import oracle
 
@@ -28,3 +28,12 @@ def test_runs_a_job_with_parameters(spark, data_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["run", "retain_last_checkpoints", "--base", base, "--out", out, "--param", "n=3"])
     assert sorted(os.listdir(out)) == before
+
+
+def test_ingest_writes_both_tables_once(spark, data_dir, tmp_path):
+    base, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "status")
+    rows = ingest.ingest_job_status_log(spark, base, out)
+    assert rows.count() == spark.read.parquet(f"{out}/clean").count() > 0
+    assert "reason" in spark.read.parquet(f"{out}/quarantine").columns
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        ingest.ingest_job_status_log(spark, base, out)

@@ -44,17 +44,12 @@ def expired_versions(df: DataFrame, key: str | Sequence[str], order: str, n: int
     """Every version outside its key's newest ``n``, with the version ``n`` places later.
 
     The later version is the one whose arrival pushed it out of the retained
-    list.  Keys split by :class:`KeyedScan` get positions from a chunked scan
-    and a self-join on ``(key, position)``, which spreads a huge key evenly.
+    list.  It is found by position: a self-join on ``(key, position)`` spreads
+    a huge key evenly.
     """
     _check_n(n)
     key = _names(key)
-    scan = KeyedScan(df, key, order, bound=bound)
-    if not scan.split_chunks:
-        w = Window.partitionBy(*key).orderBy(F.col(order))
-        return (scan.result().withColumn(superseded, F.lead(F.col(order), n).over(w))
-                .filter(F.col(superseded).isNotNull()))
-    pos = scan.position("_pos").result()
+    pos = KeyedScan(df, key, order, bound=bound).position("_pos").result()
     later = pos.select(*key, (F.col("_pos") - n).alias("_pos"), F.col(order).alias(superseded))
     return pos.join(later, [*key, "_pos"], "inner").drop("_pos")
 

@@ -5,45 +5,35 @@ a running count or the last value seen.  A plain window partitioned by the key
 sends all of a key's rows to one task, and when one key holds a large share of
 a table that task holds up the whole job.
 
-:class:`KeyedScan` first counts rows per key with one partial aggregate (its
-answer is remembered per session for the same input plan).  Keys
-above ``keyledger.scan.rowsPerChunk`` rows are split into ranges of the first
-order column, sized from the key's row count; every other key stays whole.
-Windows then run per ``(key, chunk)``.  What a chunk needs from the chunks
-before or after it (the last row, a running total, the last non-null value) is
-computed from a per-chunk summary, one row per chunk of a split key, and joined
-back.  Summaries are broadcast only when their row count, known on the driver,
-is under ``keyledger.scan.maxBroadcastRows``; otherwise they are shuffled.
-
-When no key is large the scan is exactly one window per operation and no
-summary is built.
+:class:`KeyedScan` cuts every key into chunks of about
+``keyledger.scan.rowsPerChunk`` rows, at places taken from a small random sample
+of the table, so chunks are even also where a key's rows come in bursts.  A key
+with fewer rows is one chunk.  Windows then run per ``(key, chunk)``.  What a
+chunk needs from the chunks before or after it (the last row, a running total,
+the last non-null value) is computed from a summary with one row per chunk of
+the cut keys, and joined back.
+
+Cuts and summaries are broadcast.  Both have about one row for every
+``rowsPerChunk`` rows of the table: half a million for a million million rows.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_CHUNK_CONF = "keyledger.scan.rowsPerChunk"
-MAX_SPLIT_KEYS_CONF = "keyledger.scan.maxSplitKeys"
-MAX_BROADCAST_ROWS_CONF = "keyledger.scan.maxBroadcastRows"
-
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
-DEFAULT_MAX_SPLIT_KEYS = 10_000
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
+SAMPLES_PER_CHUNK = 64
 
 CHUNK = "_chunk"
 SPLIT = "_split"
 
 
-def _conf_int(df: DataFrame, name: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(name, str(default)))
-
-
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -60,41 +50,16 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-_HOT_KEYS: OrderedDict = OrderedDict()
-_HOT_KEYS_LIMIT = 256
-
-
-def _hot_keys(src: DataFrame, key: list[str], order0: str, per_chunk: int,
-              max_keys: int) -> list[tuple]:
-    """Keys of ``src`` above ``per_chunk`` rows, with their order range and chunk count.
-
-    One partial aggregate and a bounded collect (at most ``max_keys`` rows, the
-    largest keys first).  The answer is remembered per session for the same
-    input plan: it only decides how keys are split into chunks, and any split
-    gives the same result, so a stale answer can cost time but never rows.
-    """
-    spark = src.sparkSession
-    try:
-        memo = (spark.sparkContext.applicationId, src.semanticHash(), tuple(key), order0,
-                per_chunk, max_keys)
-    except Exception:
-        memo = None
-    if memo is not None and memo in _HOT_KEYS:
-        _HOT_KEYS.move_to_end(memo)
-        return _HOT_KEYS[memo]
-    o = _numeric(src, order0)
-    stats = (src.groupBy(*key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-             .filter(F.col("_n") > per_chunk)
-             .orderBy(F.col("_n").desc())
-             .limit(max_keys))
-    rows = [tuple(r[k] for k in key) + (float(r["_lo"]), float(r["_hi"]), -(-int(r["_n"]) // per_chunk))
-            for r in stats.collect()]
-    if memo is not None:
-        _HOT_KEYS[memo] = rows
-        while len(_HOT_KEYS) > _HOT_KEYS_LIMIT:
-            _HOT_KEYS.popitem(last=False)
-    return rows
+def _cuts(src: DataFrame, key: list[str], order0: str, per_chunk: int) -> list[tuple]:
+    """For every key with more than about ``per_chunk`` rows: the key and where to cut its order column."""
+    share = min(1.0, SAMPLES_PER_CHUNK / per_chunk)
+    step = max(1, round(share * per_chunk))
+    sample = src.select(*key, _numeric(src, order0).alias("_o"))
+    if share < 1:
+        sample = sample.sample(share, seed=1)
+    places = sample.groupBy(*key).agg(F.sort_array(F.collect_list("_o")).alias("_at")).filter(F.size("_at") > step)
+    cuts = F.transform(F.sequence(F.lit(step), F.size("_at") - 1, F.lit(step)), lambda i: F.get("_at", i))
+    return [tuple(r) for r in places.select(*key, F.array_distinct(cuts).alias("_cuts")).collect()]
 
 
 class KeyedScan:
@@ -106,10 +71,10 @@ class KeyedScan:
     columns and returns the scan, so calls chain; :meth:`result` returns the
     frame without the helper columns.
 
-    ``bound`` is an optional cheaper frame to count rows per key from, with
+    ``bound`` is an optional cheaper frame to sample instead of ``df``, with
     the key columns and the first order column: typically the raw table that
     ``df`` was cleaned from.  Its count per key must be at least ``df``'s, so a
-    key that is not large in ``bound`` is not large in ``df``.  Counting a
+    key that is not large in ``bound`` is not large in ``df``.  Sampling a
     two-column projection of a parquet table avoids computing ``df`` twice.
     """
 
@@ -124,30 +89,37 @@ class KeyedScan:
 
     # ------------------------------------------------------------------ setup
     def _assign_chunks(self, df: DataFrame, bound: DataFrame | None) -> tuple[DataFrame, int]:
-        per_chunk = _conf_int(df, ROWS_PER_CHUNK_CONF, DEFAULT_ROWS_PER_CHUNK)
-        max_keys = _conf_int(df, MAX_SPLIT_KEYS_CONF, DEFAULT_MAX_SPLIT_KEYS)
-        src = df if bound is None else bound.select(*self.key, self.order[0])
-        o = _numeric(df, self.order[0])
-        rows = _hot_keys(src, self.key, self.order[0], per_chunk, max_keys)
-        if not rows:
+        """Add the chunk of each row; chunks of a key are numbered in its order.
+
+        All cuts lie on one line, so one binary search places a row: the ``i``-th
+        cut key starts at ``3 * i``, and its cuts are spread from ``3 * i + 1`` to
+        ``3 * i + 2``.
+        """
+        per_chunk = int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
+        src = df if bound is None else bound
+        cuts = _cuts(src, self.key, self.order[0], per_chunk)
+        if not cuts:
             return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(SPLIT, F.lit(False)), 0
+        starts, line = [], {float("inf")}
+        for i, (*key, places) in enumerate(cuts):
+            start, low, width = 3.0 * i, places[0], (places[-1] - places[0]) or 1.0
+            starts.append((*key, start, low, width))
+            line.update([start, *(start + 1.0 + (place - low) / width for place in places)])
+        names = [f"_hk{i}" for i in range(len(self.key))]
         schema = T.StructType(
-            [T.StructField(f"_hk{i}", src.schema[k].dataType, True) for i, k in enumerate(self.key)]
-            + [T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType()),
-               T.StructField("_k", T.LongType())])
-        n_chunks = sum(r[-1] for r in rows)
-        bounds = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
-        cond = [df[k].eqNullSafe(bounds[f"_hk{i}"]) for i, k in enumerate(self.key)]
-        span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-        chunk = F.least(F.greatest(F.floor((o - F.col("_lo")) * F.col("_k") / span), F.lit(0)),
-                        F.col("_k") - 1)
-        out = (
-            df.join(bounds, cond, "left")
-            .withColumn(CHUNK, F.when(F.col("_k").isNull(), F.lit(0)).otherwise(chunk).cast("long"))
-            .withColumn(SPLIT, F.col("_k").isNotNull())
-            .drop(*[f"_hk{i}" for i in range(len(self.key))], "_lo", "_hi", "_k")
-        )
-        return out, n_chunks
+            [T.StructField(n, src.schema[k].dataType) for n, k in zip(names, self.key)]
+            + [T.StructField(n, T.DoubleType()) for n in ("_start", "_low", "_width")])
+        keys = F.broadcast(df.sparkSession.createDataFrame(starts, schema))
+        cond = [df[k].eqNullSafe(keys[n]) for n, k in zip(names, self.key)]
+        order = _numeric(df, self.order[0])
+        place = F.when(order >= F.col("_low"), F.col("_start") + 1.0
+                       + F.least((order - F.col("_low")) / F.col("_width"), F.lit(1.0))).otherwise(F.col("_start"))
+        search = Bucketizer(splits=sorted(line), inputCol="_place", outputCol=CHUNK, handleInvalid="keep")
+        out = (search.transform(df.join(keys, cond, "left").withColumn("_place", place))
+               .withColumn(CHUNK, F.col(CHUNK).cast("long"))
+               .withColumn(SPLIT, F.col("_start").isNotNull())
+               .drop(*names, "_start", "_low", "_width", "_place"))
+        return out, len(line) - 1
 
     def derive(self, df: DataFrame) -> KeyedScan:
         """A scan over a frame derived from this one (it keeps the chunk columns)."""
@@ -181,9 +153,7 @@ class KeyedScan:
         renamed = summary.select(
             *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(self.key)],
             F.col(CHUNK).alias("_sc"), *carry)
-        limit = _conf_int(df, MAX_BROADCAST_ROWS_CONF, DEFAULT_MAX_BROADCAST_ROWS)
-        if self.split_chunks <= limit:
-            renamed = F.broadcast(renamed)
+        renamed = F.broadcast(renamed)
         cond = [df[k].eqNullSafe(renamed[f"_sk{i}"]) for i, k in enumerate(self.key)]
         cond.append(df[CHUNK] == renamed["_sc"])
         return df.join(renamed, cond, "left").drop(

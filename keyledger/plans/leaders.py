@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions.columns import seconds_between, utc_day
-from keyledger.operators.joins import join_dimension
 from keyledger.operators.keys import CLUSTER_LOCKS, JOB_ID
 from keyledger.operators.ownership import (
     UNKNOWN,
@@ -206,7 +205,7 @@ def stale_writes_by_writer(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.col("outcome") == "STALE_TOKEN", 1)).alias("n_stale"),
         F.count(F.when(F.col("outcome") == "NO_OWNER", 1)).alias("n_no_owner"))
     nodes = read_table(spark, base, "ha_nodes").select(F.col("node_id").alias("writer"), "zone")
-    return join_dimension(per_writer, nodes, "writer", "left").select(
+    return per_writer.join(nodes, "writer", "left").select(
         "writer", "zone", "n_writes", "n_accepted", "n_stale", "n_no_owner")
 
 

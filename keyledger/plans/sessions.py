@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions.columns import MICROS_PER_SECOND, seconds_between, utc_day
-from keyledger.operators.joins import join_dimension
 from keyledger.operators.leases import daily_coverage, lease_sessions, live_leases, overlapping_leases
 from keyledger.operators.scan import KeyedScan
 from keyledger.plans.ingest import BEAT_KINDS, CLOSE_KIND, raw_keys, valid_session_beats
@@ -54,7 +53,7 @@ def session_timeouts_by_zone(spark: SparkSession, base: str) -> DataFrame:
     leases = session_leases(spark, base)
     nodes = read_table(spark, base, "ha_nodes").select("node_id", "zone")
     timed_out = F.col("end_reason") == "TIMEOUT"
-    return (join_dimension(leases, nodes, "node_id", "left")
+    return (leases.join(nodes, "node_id", "left")
             .withColumn("day", utc_day("lease_end"))
             .groupBy("zone", "day")
             .agg(F.count(F.lit(1)).alias("n_leases"),

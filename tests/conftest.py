@@ -34,14 +34,10 @@ def odd(data_dir):
     return os.path.join(data_dir, "odd")
 
 
-@pytest.fixture(params=["whole", "split-broadcast", "split-shuffle"])
+@pytest.fixture(params=["whole", "cut"])
 def scan_mode(request, spark):
-    """Run a test with keys whole, and with every key above two rows split into chunks
-    whose summaries are broadcast or shuffled."""
-    if request.param != "whole":
+    """Run a test with keys whole, and with every key above five rows cut into chunks."""
+    if request.param == "cut":
         spark.conf.set("keyledger.scan.rowsPerChunk", "5")
-        spark.conf.set("keyledger.scan.maxBroadcastRows",
-                       "1000000" if request.param == "split-broadcast" else "1")
     yield request.param
     spark.conf.unset("keyledger.scan.rowsPerChunk")
-    spark.conf.unset("keyledger.scan.maxBroadcastRows")

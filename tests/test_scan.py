@@ -78,3 +78,19 @@ def test_scan_plan_has_no_python(spark):
     df = spark.createDataFrame(_rows(), "k string, o long, v long")
     plan = KeyedScan(df, "k", "o").prev("v").result()._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_chunks_are_even_when_a_key_comes_in_a_burst(spark):
+    # nine in ten rows of the large key lie in a thousandth of its order range
+    burst = spark.range(90_000).select(F.lit("hot").alias("k"), (F.col("id") / 90 + 500_000).alias("o"))
+    calm = spark.range(10_000).select(F.lit("hot").alias("k"), (F.col("id") * 100.0).alias("o"))
+    small = spark.range(20_000).select(F.concat(F.lit("k"), F.col("id") % 4000).alias("k"), F.col("id").cast("double"))
+    spark.conf.set("keyledger.scan.rowsPerChunk", "5000")
+    try:
+        scan = KeyedScan(burst.union(calm).union(small), "k", "o")
+    finally:
+        spark.conf.unset("keyledger.scan.rowsPerChunk")
+    sizes = [r["count"] for r in scan.df.filter("k = 'hot'").groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 100_000 and len(sizes) >= 12
+    assert max(sizes) < 10_000
+    assert scan.df.filter("_split").select("k").distinct().count() == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ JOB_LOCK_ROLE = "job_manager"
 JOB_ID = "[0-9a-f]{32}"
 
 
-def parse_keys(df: DataFrame, path: str = "path", root: str = "ha/") -> DataFrame:
+def parse_keys(df: DataFrame, path: str = "path", root: str = "ha/",
+               directories: Mapping[str, str] | None = None) -> DataFrame:
     """Split key paths into ``family``, ``entity``, ``version`` and ``role``.
 
     The whole path must match one layout exactly (case and white space
@@ -25,18 +27,29 @@ def parse_keys(df: DataFrame, path: str = "path", root: str = "ha/") -> DataFram
     ``<root>checkpoints/<job><id>`` with 1 to 18 digits; the cluster locks
     ``<root>leader/<name>_lock``; and ``<root>leader/<job>job_manager_lock``.
     A path fitting no layout keeps the row with all four parts null.
+    ``directories`` gives the directory of each family that a store keeps
+    elsewhere, as in ``{"leader": "locks/leaders"}``; ``family`` stays the name
+    of the family.
     """
+    names = {f: f for f in (*JOB_FAMILIES, CHECKPOINT_FAMILY, LEADER_FAMILY)}
+    if unknown := set(directories or {}) - set(names):
+        raise ValueError(f"unknown key families: {', '.join(sorted(unknown))}")
+    names |= directories or {}
+    if len(set(names.values())) < len(names):
+        raise ValueError("two key families share a directory")
     r = re.escape(root)
-    fam = "|".join(re.escape(f) for f in JOB_FAMILIES)
+    fam = "|".join(re.escape(names[f]) for f in JOB_FAMILIES)
     locks = "|".join(CLUSTER_LOCKS)
     p = F.col(path)
     job_re = rf"\A{r}({fam})/({JOB_ID})\z"
-    ckpt_re = rf"\A{r}{CHECKPOINT_FAMILY}/({JOB_ID})([0-9]{{1,18}})\z"
-    cluster_re = rf"\A{r}{LEADER_FAMILY}/({locks})_lock\z"
-    joblock_re = rf"\A{r}{LEADER_FAMILY}/({JOB_ID}){JOB_LOCK_ROLE}_lock\z"
+    ckpt_re = rf"\A{r}{re.escape(names[CHECKPOINT_FAMILY])}/({JOB_ID})([0-9]{{1,18}})\z"
+    cluster_re = rf"\A{r}{re.escape(names[LEADER_FAMILY])}/({locks})_lock\z"
+    joblock_re = rf"\A{r}{re.escape(names[LEADER_FAMILY])}/({JOB_ID}){JOB_LOCK_ROLE}_lock\z"
     is_job, is_ckpt = p.rlike(job_re), p.rlike(ckpt_re)
     is_cluster, is_joblock = p.rlike(cluster_re), p.rlike(joblock_re)
-    family = (F.when(is_job, F.regexp_extract(p, job_re, 1))
+    directory = F.regexp_extract(p, job_re, 1)
+    job_family = F.coalesce(*[F.when(directory == names[f], f) for f in JOB_FAMILIES])
+    family = (F.when(is_job, job_family)
               .when(is_ckpt, F.lit(CHECKPOINT_FAMILY))
               .when(is_cluster | is_joblock, F.lit(LEADER_FAMILY)))
     entity = (F.when(is_job, F.regexp_extract(p, job_re, 2))

@@ -263,15 +263,16 @@ def job_restore_readiness(spark: SparkSession, base: str, n: int = DEFAULT_N) ->
     running = (current_status(valid_status_rows(spark, base))
                .filter(F.col("status") == "RUNNING").select("job_id"))
     blobs = read_table(spark, base, "state_blobs").select("pointer", "payload")
-    graphs = resolve_payloads(current_graphs(spark, base), blobs).select(
-        "job_id", F.when(F.col("op") == PUT, F.col("outcome")).otherwise("NO_GRAPH")
-        .alias("graph_outcome"))
-    kept = resolve_payloads(retained(spark, base, n), blobs)
-    per_job = kept.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("n_retained"),
-        F.bool_and(F.col("outcome") == "OK").alias("_all_ok"),
+    graphs = (current_graphs(spark, base).filter(F.col("op") == PUT)
+              .select("job_id", "pointer", F.lit(None).cast("long").alias("checkpoint_id"), F.lit(True).alias("_graph")))
+    kept = retained(spark, base, n).select("job_id", "pointer", "checkpoint_id", F.lit(False).alias("_graph"))
+    outcome, graph = F.col("outcome"), F.col("_graph")
+    per_job = resolve_payloads(graphs.union(kept), blobs).groupBy("job_id").agg(
+        F.max(F.when(graph, outcome)).alias("graph_outcome"),
+        F.count(F.when(~graph, 1)).alias("n_retained"),
+        F.bool_and(F.when(~graph, outcome == "OK")).alias("_all_ok"),
         F.max("checkpoint_id").alias("_top"))
-    out = running.join(graphs, "job_id", "left").join(per_job, "job_id", "left")
+    out = running.join(per_job, "job_id", "left")
     graph_outcome = F.coalesce(F.col("graph_outcome"), F.lit("NO_GRAPH"))
     n_kept = F.coalesce(F.col("n_retained"), F.lit(0).cast("long"))
     ok = (n_kept > 0) & F.coalesce(F.col("_all_ok"), F.lit(False)) & (graph_outcome == "OK")

@@ -303,3 +303,13 @@ def test_overlaps_match_all_pairs_on_random_leases(spark):
                     and a[3] > a[2] and b[3] > b[2]:
                 want.append((a[0], a[1], a[2], b[1], b[2], max(a[2], b[2]), min(a[3], b[3])))
     assert got == sorted(want)
+
+
+def test_keys_in_directories_with_other_names(spark):
+    job = "0a" * 16
+    df = spark.createDataFrame([(f"ha/status/{job}",), (f"ha/jobstatus/{job}",), (f"ha/locks/top/{job}job_manager_lock",),
+                                (f"ha/jobgraphs/{job}",)], "path string")
+    parsed = parse_keys(df, directories={"jobstatus": "status", "leader": "locks/top"})
+    assert [r.family for r in parsed.collect()] == ["jobstatus", None, "leader", "jobgraphs"]
+    with pytest.raises(ValueError, match="unknown key families"):
+        parse_keys(df, directories={"graphs": "g"})

@@ -29,9 +29,13 @@ def counter_next_value(spark: SparkSession, base: str) -> DataFrame:
 
 def counter_state(spark: SparkSession, base: str) -> DataFrame:
     """Per job, next value, last op and last index of its counter."""
-    calls = valid_counter_calls(spark, base).select("job_id", "modify_index", "op", "arg")
-    bound = raw_keys(spark, base, "counter_calls", "job_id", "modify_index")
-    return sequence_state(calls, "job_id", "modify_index", bound=bound)
+    return counter_state_of(valid_counter_calls(spark, base),
+                            raw_keys(spark, base, "counter_calls", "job_id", "modify_index"))
+
+
+def counter_state_of(calls: DataFrame, bound: DataFrame) -> DataFrame:
+    """The rows of :func:`counter_state` for the valid calls ``calls``."""
+    return sequence_state(calls.select("job_id", "modify_index", "op", "arg"), "job_id", "modify_index", bound=bound)
 
 
 def lost_counter_updates(spark: SparkSession, base: str) -> DataFrame:

@@ -138,8 +138,13 @@ def job_graph_change_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def current_graphs(spark: SparkSession, base: str) -> DataFrame:
     """Per job, its last job graph row (repeats once), puts and deletes alike."""
-    log = distinct_table(spark, base, "jobgraph_log").select("job_id", "modify_index", "op", "pointer")
-    return latest_state(log, "job_id", "modify_index", keep_deletes=True)
+    return last_graphs(read_table(spark, base, "jobgraph_log"))
+
+
+def last_graphs(log: DataFrame) -> DataFrame:
+    """The rows of :func:`current_graphs` for the job graph rows ``log``."""
+    return latest_state(log.dropDuplicates().select("job_id", "modify_index", "op", "pointer"),
+                        "job_id", "modify_index", keep_deletes=True)
 
 
 def job_graph_resolve(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:

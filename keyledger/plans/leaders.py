@@ -25,6 +25,8 @@ from keyledger.plans.sqlparts import FENCED_AUDIT, OWNER_LOG, STATUS_OR_PENDING,
 from keyledger.sources.tables import read_table
 
 LOCK, IDX = "lock_path", "modify_index"
+# Leader keys of single jobs; the group is the job id.
+JOB_LOCK = rf"\Aha/leader/({JOB_ID})job_manager_lock\z"
 DEFAULT_FLAP_THRESHOLD = 3
 # Log2 of the register count of the distinct-count sketch: 2**14 registers give a
 # relative standard error near 0.8%, and small sets are counted from exact coupon lists.
@@ -139,9 +141,8 @@ def tenure_write_counts(spark: SparkSession, base: str) -> DataFrame:
 def job_failover_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per job with a leader tenure: tenures, distinct holders, leaderless seconds, status."""
     versions = _versions(spark, base)
-    job_re = rf"\Aha/leader/({JOB_ID})job_manager_lock\z"
-    job = F.regexp_extract(F.col(LOCK), job_re, 1)
-    job_versions = versions.filter(F.col(LOCK).rlike(job_re))
+    job = F.regexp_extract(F.col(LOCK), JOB_LOCK, 1)
+    job_versions = versions.filter(F.col(LOCK).rlike(JOB_LOCK))
     tenures = ownership_intervals(job_versions, LOCK, IDX, bound=_observed(spark, base))
     vacancies = (vacancy_intervals(tenures, LOCK).groupBy(LOCK)
                  .agg(F.sum("duration_s").alias("_vac")))

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
                      "writer string, action string, ingest_ts timestamp",
     "kv_listing": "path string, modify_index bigint, flags bigint, session string, "
                   "value_bytes int",
+    "checkpoint_metadata": "pointer string, metadata binary",
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("ha_nodes", "job_status_log", "jobgraph_log", "checkpoint_log", "state_blobs",
           "counter_calls", "counter_commits", "session_beats", "leader_watch", "fenced_writes",
-          "kv_listing")
+          "kv_listing", "checkpoint_metadata")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -2,10 +2,10 @@
 
 import pytest
 
-from keyledger.plans import checkpoints, counters, ingest, jobs, leaders, sessions, store
+from keyledger.plans import checkpoints, counters, ingest, jobs, leaders, reviews, sessions, store
 from keyledger.sources.tables import SCHEMAS, table_path
 
-MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store)
+MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store, reviews)
 RENAMED = {"retention_summary": "checkpoint_retention_summary"}
 EXTRA = ["sampled_blob_check", "approx_checkpoint_interval_quantiles", "approx_lock_watchers",
          "approx_observation_lag_quantiles", "consistency_repair_plan", "session_renewal_jitter"]

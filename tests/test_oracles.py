@@ -6,11 +6,11 @@ the result independently of the Spark plan.
 
 import pytest
 
-from keyledger.plans import checkpoints, counters, ingest, jobs, leaders, sessions, store
+from keyledger.plans import checkpoints, counters, ingest, jobs, leaders, reviews, sessions, store
 
 import oracle
 
-MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store)
+MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store, reviews)
 RENAMED = {"retention_summary": "checkpoint_retention_summary"}
 
 

@@ -13,6 +13,7 @@ logs, which also keeps their plans short.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,11 @@ def _published(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS"))
 
 
-def publish(df: DataFrame, path: str) -> bool:
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+            check: Callable[[str], None] | None = None) -> bool:
     """Write ``df`` to ``path`` whole: into a staging folder, then renamed into place.
 
+    ``check`` gets the staging folder and raises if it must not be published.
     Returns False without writing when ``path`` is already published.
     """
     spark = df.sparkSession
@@ -46,7 +49,9 @@ def publish(df: DataFrame, path: str) -> bool:
     if fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
         return False
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
+    if check:
+        check(staging)
     fs.mkdirs(target.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
         raise RuntimeError(f"could not publish {staging} as {path}")

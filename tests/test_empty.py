@@ -2,13 +2,14 @@
 
 import pytest
 
-from keyledger.plans import checkpoints, counters, ingest, jobs, leaders, reviews, sessions, store
+from keyledger.plans import archive, checkpoints, counters, ingest, jobs, leaders, metadata, reviews, sessions, store
 from keyledger.sources.tables import SCHEMAS, table_path
 
-MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store, reviews)
+MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store, reviews, archive, metadata)
 RENAMED = {"retention_summary": "checkpoint_retention_summary"}
 EXTRA = ["sampled_blob_check", "approx_checkpoint_interval_quantiles", "approx_lock_watchers",
-         "approx_observation_lag_quantiles", "consistency_repair_plan", "session_renewal_jitter"]
+         "approx_observation_lag_quantiles", "consistency_repair_plan", "session_renewal_jitter",
+         "decode_checkpoint_metadata", "operator_state_growth"]
 
 
 def _jobs():

@@ -27,7 +27,9 @@ from keyledger.llm.tokens import LETTER_BYTES, PLAIN, byte_letters, load, parts,
 from keyledger.llm.words import rows
 from keyledger.session import ship_package
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
+#: Beginnings of runs up to this many symbols are remembered with the token that ends there.
+SHORT = 6
 
 
 class Merges(dict):
@@ -43,6 +45,7 @@ class Merges(dict):
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
         self.edges: dict[str, tuple | None] = {}
+        self.starts: dict[str, str] = {}
         self.lookahead = max((len(self.symbols(a + b)) for a, b in self.rank), default=1)
 
     def symbols(self, token: str) -> list[str]:
@@ -79,7 +82,7 @@ class Merges(dict):
         return self.edges[token]
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= 4 * CACHED_WORDS:
+        if len(self) >= 2 * CACHED_WORDS:
             self.clear()
         left, right = pair
         pieces = self.edge_pieces(right)
@@ -95,19 +98,29 @@ class Merges(dict):
         return stays
 
 
-def stable_tokens(merges: Merges, symbols: Iterable[str]) -> Iterator[str]:
-    """The tokens of a run of symbols, each as soon as no later symbol can change it."""
-    ids, lookahead = merges.ids, merges.lookahead
+def stable_tokens(merges: Merges, symbols: Iterable[str]) -> Iterator[list[str]]:
+    """The tokens of a run of symbols, in lists that leave as soon as no later symbol can change them."""
+    ids, lookahead, starts = merges.ids, merges.lookahead, merges.starts
+    if len(starts) >= CACHED_WORDS:
+        starts.clear()
     text, end = "", 0           # symbols since the last stable point, and their number
     last: list[str] = [""]      # the token that ends at each point since then
     size: list[int] = [0]       # its number of symbols
+    short = SHORT               # 0 once the run's beginning has left
     for symbol in symbols:
         text += symbol
         end += 1
-        for n in range(1, min(end, lookahead) + 1):  # only one of them fits
-            token = text[end - n:]
-            if token in ids and merges[last[end - n], token]:
-                break
+        known = end <= short and len(text) == end  # not with a suffix: letters could spell it
+        token = starts.get(text) if known else None
+        if token:
+            n = len(token)
+        else:
+            for n in range(1, min(end, lookahead) + 1):  # only one of them fits
+                token = text[end - n:]
+                if token in ids and merges[last[end - n], token]:
+                    break
+            if known:
+                starts[text] = token
         last.append(token)
         size.append(n)
         if end % (4 * lookahead) == 0:
@@ -116,9 +129,9 @@ def stable_tokens(merges: Merges, symbols: Iterable[str]) -> Iterator[str]:
                 live.remove(top := max(live))
                 live.add(top - size[top])
             stable = live.pop()
-            yield from _path(last, size, stable)
-            text, end, last, size = text[stable:], end - stable, last[stable:], [0, *size[stable + 1:]]
-    yield from _path(last, size, end)
+            yield _path(last, size, stable)
+            text, end, last, size, short = text[stable:], end - stable, last[stable:], [0, *size[stable + 1:]], 0
+    yield _path(last, size, end)
 
 
 def _path(last: list[str], size: list[int], end: int) -> list[str]:
@@ -181,7 +194,8 @@ class Transducer:
     def encode_run(self, run: str) -> Iterator[int]:
         """The ids of one pre-token, given in the letters that stand for its bytes."""
         symbols = itertools.chain(run[:-1], [run[-1] + self.merges.suffix])
-        return map(self.merges.ids.__getitem__, stable_tokens(self.merges, symbols))
+        tokens = itertools.chain.from_iterable(stable_tokens(self.merges, symbols))
+        return map(self.merges.ids.__getitem__, tokens)
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         decoder = Decoder(self.tokens, self.byte_level)

@@ -1,15 +1,18 @@
 """A hierarchical Pitman-Yor language model over a corpus of any size.
 
-Counts of all training words come from one shuffle.  The most frequent words
-(``CLASSES``) and one class for all others form the contexts: a restaurant for
-each previous class, and one parent that they share.  Words of the common class
-are drawn from a restaurant of their own, whose dishes are words.  Tables are
-seated by Gibbs sweeps: in each, a restaurant seats its customers anew, given
-the seating of the others.  Predictive probabilities are averaged over sweeps.
-
-The context restaurants have at most ``(CLASSES + 2) ** 2`` dishes, so the
-driver samples them.  Words beyond the ``LOOKUP`` most frequent get their counts
-by a join when texts are scored.
+Every word of the corpus is a context: a restaurant whose dishes are the words
+that follow it.  All contexts share one parent, whose customers are their
+tables.  Counts of all pairs of words come from one shuffle.
+
+Tables are seated by Gibbs sweeps over the pairs: in each, a dish seats its
+customers anew, given how many tables its context and its word had before.  So
+no task needs a whole context, and a sweep only exchanges sums per word.  The
+tables are averaged over the sweeps after ``BURN_IN``, which all start from the
+same sums.  In the parent, words with the same number of customers have the
+same probability, so the driver seats one word for each such number.
+
+The ``LOOKUP`` most frequent words and pairs are at hand when texts are scored;
+all others get their probabilities by joins.
 """
 
 from __future__ import annotations
@@ -23,12 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm.tokens import parts
-from keyledger.llm.words import WordHashes, rows
+from keyledger.llm.words import WordHashes, mix, rows
 from keyledger.session import saved, ship_package
 
-CLASSES = 510
 LOOKUP = 1 << 20
-FLUSH_WORDS = 1 << 21
+FLUSH_WORDS = 1 << 22
 SWEEPS, BURN_IN = 20, 8
 STRENGTH = 1.0
 _END = WordHashes().of([b" "])
@@ -39,93 +41,55 @@ def text_tokens(text: bytes, words: WordHashes) -> np.ndarray:
     return np.concatenate([*(words.of(p.lower().split()) for p in parts(text)), _END])
 
 
-def seat(rng: np.random.Generator, customers: np.ndarray, prior: np.ndarray, strength: np.ndarray,
-         discount: float) -> np.ndarray:
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of word hashes."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+
+
+def seat(keys: np.ndarray, customers: np.ndarray, fresh: np.ndarray, discount: float) -> np.ndarray:
     """Tables of each dish after its customers have come in.
 
     The first customer opens a table; each later one opens another with the
     probability of the Chinese restaurant process, or joins one.  Past the
-    first few, customers come in parties that see the same tables.
+    first few, customers come in parties that see the same tables.  Chance is
+    drawn from ``keys``, so a task that runs again seats the same way.
     """
-    tables = (customers > 0).astype(np.int64)
-    fresh = strength * prior
+    tables = (customers > 0).astype(np.float64)
     seated = 1
     while (more := np.flatnonzero(customers > seated)).size:
         party = max(1, seated // 4)
         chance = fresh[more] / (seated - discount * tables[more] + fresh[more])
-        tables[more] += rng.binomial(np.minimum(party, customers[more] - seated), np.clip(chance, 0, 1))
+        draw = (mix(keys[more] + np.uint64(seated)) >> np.uint64(11)) * 2.0**-53
+        tables[more] += np.floor(np.minimum(party, customers[more] - seated) * chance + draw)
         seated += party
     return tables
 
 
-def discount_of(counts: np.ndarray, weights: np.ndarray | int = 1) -> float:
+def discount_of(counts: np.ndarray, types: np.ndarray) -> float:
     """The discount that the numbers of dishes with one and with two customers suggest."""
-    one, two = (float(np.sum((counts == n) * weights)) for n in (1, 2))
+    one, two = (float(np.sum((counts == n) * types)) for n in (1, 2))
     return float(np.clip(one / max(one + 2 * two, 1), 0.1, 0.95))
 
 
-def sample_contexts(counts: np.ndarray, seed: int = 1) -> np.ndarray:
-    """Averaged predictive probabilities of each class (column) after each class (row)."""
-    rng = np.random.default_rng(seed)
-    size = len(counts)
-    low = discount_of(counts)
-    tables = (counts > 0).astype(np.int64)
-    mean = np.zeros(counts.shape)
-    for sweep in range(SWEEPS):
-        guests = tables.sum(axis=0)
-        high = discount_of(guests)
-        top = seat(rng, guests, np.full(size, 1 / size), np.full(size, STRENGTH + high * (guests > 0).sum()), high)
-        parent = (guests - high * top + (STRENGTH + high * top.sum()) / size) / (guests.sum() + STRENGTH)
-        own = STRENGTH + low * tables.sum(axis=1, keepdims=True)
-        flat = seat(rng, counts.ravel(), np.broadcast_to(parent, counts.shape).ravel(),
-                    np.broadcast_to(own, counts.shape).ravel(), low)
-        tables = flat.reshape(counts.shape)
-        if sweep >= BURN_IN:
-            own = STRENGTH + low * tables.sum(axis=1, keepdims=True)
-            mean += (counts - low * tables + own * parent) / (counts.sum(axis=1, keepdims=True) + STRENGTH)
-    return mean / (SWEEPS - BURN_IN)
-
-
-def sample_words(counts: np.ndarray, types: np.ndarray, seed: int = 2) -> np.ndarray:
+def sample_words(counts: np.ndarray, types: np.ndarray) -> np.ndarray:
     """Averaged probabilities of a word with each of ``counts``, and last of an unknown word.
 
     ``types`` is the number of words with that count; they share their seating.
     """
-    rng = np.random.default_rng(seed)
     discount = discount_of(counts, types)
     prior = 1 / (types.sum() + 1)
     tables = np.ones(len(counts))
     mean = np.zeros(len(counts) + 1)
     for sweep in range(SWEEPS):
-        fresh = STRENGTH + discount * (tables * types).sum()
-        tables = seat(rng, counts, np.full(len(counts), prior), np.full(len(counts), fresh), discount)
+        fresh = (STRENGTH + discount * (tables * types).sum()) * prior
+        keys = pair_keys(counts.astype(np.uint64), np.uint64(sweep))
+        tables = seat(keys, counts, np.full(len(counts), fresh), discount)
         if sweep >= BURN_IN:
             fresh = (STRENGTH + discount * (tables * types).sum()) * prior
             mean += np.append(counts - discount * tables + fresh, fresh) / ((counts * types).sum() + STRENGTH)
     return mean / (SWEEPS - BURN_IN)
 
 
-class Model(NamedTuple):
-    """What a task needs to score texts; its size is bounded by ``CLASSES`` and ``LOOKUP``."""
-
-    classes: np.ndarray      # hashes of the frequent words, sorted
-    contexts: np.ndarray     # log10 probability of a class after a class; the last one is "other"
-    words: np.ndarray        # hashes of the words with a known count, sorted
-    counts: np.ndarray       # their counts
-    seen: np.ndarray         # the different counts of "other" words, ascending
-    chances: np.ndarray      # log10 probability of a word with that count, and of an unknown word
-    n_tokens: int
-    n_words: int
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.n_tokens + self.n_words + 1))
-
-    def chance(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of "other" words with these counts in their own restaurant."""
-        at = np.searchsorted(self.seen, counts)
-        return self.chances[np.where(counts > 0, at, len(self.seen))]
-
-
 def _find(keys: np.ndarray, h: np.ndarray) -> np.ndarray:
     """The place of each hash in the sorted ``keys``, or their number."""
     if not len(keys):
@@ -134,15 +98,24 @@ def _find(keys: np.ndarray, h: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == h, at, len(keys))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Every word of the column ``text`` as a hash, with its count; the end is a word too."""
+def _hashes(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Every ``word`` of the column ``text`` with the one ``before`` it, as hashes, and their count.
+
+    The end is a word too, and the first word of a text follows an end.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, waiting, size = WordHashes(), [], 0
+        words, waiting, size = WordHashes(), [_END], 0
 
         def counted() -> pa.RecordBatch:
-            word, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
+            h = np.concatenate(waiting)
+            _, at, n = np.unique(pair_keys(h[:-1], h[1:]), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(h[at].view(np.int64)), pa.array(h[at + 1].view(np.int64)),
+                                               pa.array(n, pa.int64())], ["before", "word", "n"])
 
         for batch in batches:
             for (text,) in rows(batch):
@@ -150,57 +123,110 @@ def count_words(texts: DataFrame) -> DataFrame:
                 size += len(waiting[-1])
                 if size >= FLUSH_WORDS:
                     yield counted()
-                    waiting, size = [], 0
-        if waiting:
+                    waiting, size = [_END], 0
+        if size:
             yield counted()
 
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (texts.select("text").mapInArrow(count, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")))
+
 
+def _sizes(table: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of a column of counts, ascending, and how many rows have each."""
+    found = table.groupBy(column).agg(F.count(F.lit(1))).collect()
+    seen, types = np.array(sorted(tuple(r) for r in found), np.int64).reshape(-1, 2).T
+    return seen, types
 
-def _most_frequent(counts: DataFrame, seen: np.ndarray, types: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the most frequent words: as many whole counts as fit into ``most`` words."""
-    fits = np.cumsum(types[::-1])[::-1] <= most
+
+def _most_frequent(table: DataFrame, seen: np.ndarray, types: np.ndarray) -> pa.Table:
+    """The rows with the highest ``n``: as many whole counts as fit into ``LOOKUP`` rows."""
+    fits = np.cumsum(types[::-1])[::-1] <= LOOKUP
     least = int(seen[fits][0]) if fits.any() else int(seen[-1]) + 1 if len(seen) else 1
-    table = counts.filter(F.col("n") >= least).toArrow()
-    words = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    return words[order], table["n"].to_numpy()[order]
-
-
-def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Fit the model to the column ``text``; also return the counts of all words."""
-    counts = saved(count_words(texts), "word-counts")
-    sizes = np.array([tuple(r) for r in counts.groupBy("n").agg(F.count(F.lit(1))).orderBy("n").collect()],
-                     np.int64).reshape(-1, 2)
-    seen, types = sizes.T
-    n_tokens, n_words = int(seen @ types), int(types.sum())
-    words, word_counts = _most_frequent(counts, seen, types, LOOKUP)
-    classes, class_counts = _most_frequent(counts, seen, types, CLASSES)
-    if len(seen) and _END[0] not in classes:
-        classes = np.sort(np.append(classes, _END))
-        class_counts = np.append(class_counts, counts.filter(F.col("word") == int(_END.view(np.int64)[0])).first().n)
-    size = len(classes) + 1
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, total = WordHashes(), np.zeros(size * size, np.int64)
-        end = _find(classes, _END)
+    return table.filter(F.col("n") >= least).toArrow()
+
+
+def _seat_pairs(pairs: DataFrame, words: DataFrame, discount: float, sweeps: range) -> DataFrame:
+    """``pairs`` with their number of ``tables``, averaged over ``sweeps``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (text,) in rows(batch):
-                own = _find(classes, text_tokens(text, cache))
-                cell, n = np.unique(np.append(end, own[:-1]) * size + own, return_counts=True)
-                total[cell] += n
-        cell = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), pa.array(total[cell])], ["cell", "n"])
-
-    table = np.zeros(size * size, np.int64)
-    for cell, n in texts.select("text").mapInArrow(follow, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-        table[cell] = n
-    types = types - np.bincount(np.searchsorted(seen, class_counts), minlength=len(seen))
-    other = types > 0
-    with np.errstate(divide="ignore"):
-        model = Model(classes, np.log10(sample_contexts(table.reshape(size, size))), words, word_counts, seen[other],
-                      np.log10(sample_words(seen[other], types[other])), n_tokens, n_words)
-    return model, counts
+            keys = pair_keys(_hashes(batch.column(0)), _hashes(batch.column(1)))
+            n, fresh = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            tables = sum(seat(mix(keys + np.uint64(s << 32)), n, fresh, discount) for s in sweeps) / len(sweeps)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], ["before", "word", "n", "tables"])
+
+    return (pairs.join(words.select(F.col("word").alias("before"), "own"), "before")
+            .join(words.select("word", "chance"), "word")
+            .select("before", "word", "n", (F.col("own") * F.col("chance")).alias("fresh"))
+            .mapInArrow(place, "before long, word long, n long, tables double"))
+
+
+def _by_word(pairs: DataFrame, n: Column, tables: Column) -> DataFrame:
+    """Sums per word: its count, its ``guests`` in the parent, and the ``tables`` of its own restaurant."""
+    row = lambda *values: F.struct(*[v.alias(c) for v, c in zip(values, ("word", "n", "guests", "tables"))])
+    return pairs.select(F.inline(F.array(row(F.col("word"), n, tables, F.lit(0.0)),
+                                         row(F.col("before"), F.lit(0).cast("long"), F.lit(0.0), tables))))
+
+
+def _with_chances(sums: DataFrame, discount: float) -> tuple[DataFrame, float]:
+    """Words with the probability that the parent gives them and the weight ``own`` of the parent in their context.
+
+    Also returns the probability of an unknown word.
+    """
+    words = saved(sums.groupBy("word").agg(F.sum("n").alias("n"), F.round(F.sum("guests")).cast("long").alias("guests"),
+                                           F.sum("tables").alias("tables")), "words")
+    seen, types = _sizes(words, "guests")
+    chances = sample_words(seen, types)
+    levels = words.sparkSession.createDataFrame(list(zip(seen.tolist(), chances.tolist())), "guests long, chance double")
+    return (words.join(F.broadcast(levels), "guests")
+            .select("word", "n", (STRENGTH + discount * F.col("tables")).alias("own"), "chance")), float(chances[-1])
+
+
+class Model(NamedTuple):
+    """What a task needs to score texts; its size is bounded by ``LOOKUP``.
+
+    The arrays about words have one more entry, for a word that is not among them.
+    """
+
+    words: np.ndarray        # hashes of the frequent words, sorted
+    counts: np.ndarray       # their counts
+    own: np.ndarray          # weight of the parent in the context of each
+    chances: np.ndarray      # probability of each in the parent
+    pairs: np.ndarray        # keys of the frequent pairs, sorted
+    mass: np.ndarray         # customers of each pair less the discount of its tables
+    unknown: float           # probability of an unknown word in the parent
+    n_tokens: int
+    n_words: int
+
+
+def fit(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """Fit the model to the column ``text``; also return all words and all pairs."""
+    pairs = saved(count_pairs(texts), "pairs")
+    seen, types = _sizes(pairs, "n")
+    discount = discount_of(seen, types)
+    once, often = pairs.filter("n = 1"), pairs.filter("n > 1")
+    fixed = saved(_by_word(pairs, F.col("n"), F.when(F.col("n") == 1, 1.0).otherwise(0.0)).groupBy("word").agg(
+        *[F.sum(c).alias(c) for c in ("n", "guests", "tables")]), "words-fixed")
+    sums = lambda seated: fixed.union(_by_word(seated, F.lit(0).cast("long"), F.col("tables")))
+    words, _ = _with_chances(sums(often.withColumn("tables", F.lit(1.0))), discount)
+    for sweep in range(BURN_IN):
+        words, _ = _with_chances(sums(_seat_pairs(often, words, discount, range(sweep, sweep + 1))), discount)
+    seated = saved(_seat_pairs(often, words, discount, range(BURN_IN, SWEEPS)), "seated")
+    words, unknown = _with_chances(sums(seated), discount)
+    words = saved(words, "word-chances")
+    pairs = (seated.select("before", "word", "n", (F.col("n") - discount * F.col("tables")).alias("mass"))
+             .union(once.select("before", "word", "n", F.lit(1 - discount))))
+
+    common = _most_frequent(pairs, seen, types)
+    keys = pair_keys(_hashes(common["before"]), _hashes(common["word"]))
+    by_key = np.argsort(keys)
+    word_seen, word_types = _sizes(words, "n")
+    table = _most_frequent(words, word_seen, word_types)
+    hashes = _hashes(table["word"])
+    order = np.argsort(hashes)
+    column = lambda name, other: np.append(table[name].to_numpy()[order], other)
+    return Model(hashes[order], column("n", 0), column("own", STRENGTH), column("chance", unknown), keys[by_key],
+                 common["mass"].to_numpy()[by_key], unknown, int(word_seen @ word_types), int(word_types.sum())), words, pairs
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,40 +242,59 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ship_package(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text_col).cast("string").alias("text"))
-    model, counts = fit(docs.filter("not held_out"))
+    model, words, pairs = fit(docs.filter("not held_out"))
     shared = spark.sparkContext.broadcast(model)
+    total = model.n_tokens + model.n_words + 1
+    # a pair to look up: "scale" and "fall" are null if one of its words has to be looked up first
+    pair = pa.struct([("before", pa.int64()), ("word", pa.int64()), ("scale", pa.float64()), ("fall", pa.float64()),
+                      ("uncounted", pa.bool_())])
     schema = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-              "rest array<long>")
+              "rest array<struct<before:long,word:long,scale:double,fall:double,uncounted:boolean>>")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, cache = shared.value, WordHashes()
-        other, end = len(m.classes), _find(m.classes, _END)
-        known = np.append(m.counts, 0)
         for batch in batches:
-            out = []
+            out, rest, ends = [], [], [0]
             for doc, held, text in rows(batch):
-                h = text_tokens(text, cache)
-                own, at = _find(m.classes, h), _find(m.words, h)
-                found = at < len(m.words)
-                n = known[at]
-                score = m.contexts[np.append(end, own[:-1]), own].sum() + m.chance(n[found & (own == other)]).sum()
-                out.append((doc, held, len(h), int(found.sum()), m.base(n[found]).sum(), score, h[~found].view(np.int64)))
-            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 7, kinds)],
-                                             [c.split()[0] for c in schema.split(", ")])
-
-    def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch in batches:
-            n = batch.column(1).to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((n > 0).astype(np.int64)), pa.array(m.base(n)),
-                                              pa.array(m.chance(n))], ["row", "known", "base", "chance"])
+                word = text_tokens(text, cache)
+                before = np.append(_END, word[:-1])
+                at = _find(m.words, np.append(_END, word))
+                known = at < len(m.words)
+                scale = 1 / (m.counts[at[:-1]] + STRENGTH)
+                fall = m.own[at[:-1]] * m.chances[at[1:]] * scale
+                near, found = known[:-1] & known[1:], known[1:]
+                place = _find(m.pairs, pair_keys(before, word))
+                hit = near & (place < len(m.pairs))
+                score = np.log10(m.mass[place[hit]] * scale[hit] + fall[hit]).sum()
+                base = np.log10((m.counts[at[1:][found]] + 1) / total).sum()
+                out.append((doc, held, len(word), int(found.sum()), base, score))
+                rest.append([a[~hit] for a in (before.view(np.int64), word.view(np.int64), scale, fall, ~near, ~found)])
+                ends.append(ends[-1] + len(rest[-1][0]))
+            if not out:
+                continue
+            before, word, scale, fall, far, uncounted = map(np.concatenate, zip(*rest))
+            each = pa.StructArray.from_arrays([pa.array(before), pa.array(word), pa.array(scale, mask=far),
+                                               pa.array(fall, mask=far), pa.array(uncounted)], fields=list(pair))
+            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, k) for c, k in zip(zip(*out), kinds)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each)],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"])
 
     scored = saved(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    rest = (scored.select("row", F.explode("rest").alias("word")).join(counts, "word", "left")
-            .select("row", F.coalesce("n", F.lit(0)).alias("n"))
-            .mapInArrow(score_rest, "row long, known long, base double, chance double")
-            .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "chance")]))
+    each = scored.select("row", F.inline("rest"))
+    count = F.coalesce("n", F.lit(0))
+    scale = 1 / (F.coalesce("n_before", F.lit(0)) + STRENGTH)
+    far = (each.filter("scale is null")
+           .join(words.select(F.col("word").alias("before"), F.col("n").alias("n_before"), "own"), "before", "left")
+           .join(words.select("word", "n", "chance"), "word", "left")
+           .select("row", "before", "word", scale.alias("scale"),
+                   (F.coalesce("own", F.lit(STRENGTH)) * F.coalesce("chance", F.lit(model.unknown)) * scale).alias("fall"),
+                   (F.col("uncounted") & (count > 0)).cast("long").alias("known"),
+                   F.when(F.col("uncounted"), F.log10((count + 1) / total)).otherwise(0.0).alias("base")))
+    near = each.filter("scale is not null").select("row", "before", "word", "scale", "fall", F.lit(0).cast("long"), F.lit(0.0))
+    rest = (far.union(near).join(pairs.select("before", "word", "mass"), ["before", "word"], "left")
+            .groupBy("row").agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum(
+                F.log10(F.coalesce("mass", F.lit(0.0)) * F.col("scale") + F.col("fall"))).alias("chance")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return (scored.join(rest, "row", "left")
             .select("doc_id", "held_out", "n_tokens", plus("n_known", "known"),

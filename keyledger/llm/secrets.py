@@ -60,8 +60,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spans`` (``kind:start:end``, in order), ``n_live`` and ``n_example``.
     A value found with ``EXAMPLE_OWNERS`` owners or more is an example, any
     other looks live.  Spans of kind ``opaque`` are reported only while their
-    value looks live and has a single owner.  A repository is named by its
-    owner and ``repository``.  A null text is empty, a null owner or repository
+    value looks live.  A repository is named by its owner and ``repository``.  A null text is empty, a null owner or repository
     counts as one of its own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -75,7 +74,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     owners = (holders.groupBy("value", "owner").agg(F.count("one").alias("repositories"))
               .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
     judged = (each.join(owners, each["span.value"] == owners["value"])
-              .filter("span.kind <> 'opaque' or owners = 1")
+              .filter((F.col("span.kind") != "opaque") | (F.col("owners") < EXAMPLE_OWNERS))
               .groupBy("row").agg(
                   F.array_sort(F.collect_list("span")).alias("judged"),
                   F.count_if(F.col("owners") < EXAMPLE_OWNERS).alias("n_live"),

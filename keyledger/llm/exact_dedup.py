@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.session import saved, ship_package
+from keyledger.session import numbered, saved, ship_package
 
 SEGMENT_BYTES = 4096
 PROBES = 3
@@ -54,10 +54,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has no copy under a smaller id."""
-    dropped = (exact_duplicates(docs, id_col, text_col).filter("not kept")
-               .select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text: that with the smallest id, a null id being the greatest."""
+    rows = numbered(docs, "_row")
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    dropped = (exact_duplicates(rows.select(place.alias("place"), text_col), "place", text_col).filter("not kept")
+               .select(F.col("doc_id.row").alias("_row")))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def _positions(column: pa.Array, bits: int) -> np.ndarray:
@@ -107,7 +109,8 @@ def _mark_repeats(hashes: DataFrame, max_filter_bytes: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hit.all(axis=1))],
                                              [*batch.schema.names, "repeats"])
 
-    return hashes.mapInArrow(look_up, "doc_id long, text_sha256 string, repeats boolean")
+    id_type = hashes.schema["doc_id"].dataType.simpleString()
+    return hashes.mapInArrow(look_up, f"doc_id {id_type}, text_sha256 string, repeats boolean")
 
 
 def documents_exact_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.session import saved
+from keyledger.session import numbered, saved
 
 #: Kind, pattern, the group that holds the value, and the value's least length.
 BASE_KINDS = (
@@ -92,10 +92,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.coalesce("judged", F.slice("spans", 1, 0)), *[F.coalesce(c, zero) for c in ("n_live", "n_example", "repositories")]))
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **columns: str) -> DataFrame:
-    """``docs`` with ``MARK`` in place of every secret; ids must not name different texts."""
-    found = (scan_secrets(docs, id_col, text_col, **columns).filter("spans <> ''")
-             .select(F.col("doc_id").alias(id_col), F.split("spans", ",").alias("_spans")).dropDuplicates([id_col]))
+def redact_secrets(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
+    """``docs`` with ``MARK`` in place of every secret."""
+    rows = numbered(docs, "_row")
+    found = (scan_secrets(rows, "_row", text_col, **columns).filter("spans <> ''")
+             .select(F.col("doc_id").alias("_row"), F.split("spans", ",").alias("_spans")))
     text = F.col(text_col)
 
     def cut(done: Column, span: Column) -> Column:
@@ -107,7 +108,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                         lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text))))
-    return (docs.join(found, id_col, "left")
+    return (rows.join(found, "_row", "left")
             .withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns))
 
 

@@ -51,8 +51,8 @@ def _told(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner: str = "source",
-                 repository: str = "lang") -> DataFrame:
+def judge_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner: str = "source",
+                  repository: str = "lang") -> DataFrame:
     """Secrets of every text, with what the corpus says about their values.
 
     Returns per row ``doc_id``, the counts ``n_assign``, ``n_access`` and
@@ -61,7 +61,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A value found with ``EXAMPLE_OWNERS`` owners or more is an example, any
     other looks live.  Spans of kind ``opaque`` are reported only while their
     value looks live.  A repository is named by its owner and ``repository``.  A null text is empty, a null owner or repository
-    counts as one of its own.
+    counts as one of its own.  ``live_spans`` are the ``spans`` whose value looks live.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = saved(docs.select(
@@ -77,26 +77,34 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .filter((F.col("span.kind") != "opaque") | (F.col("owners") < EXAMPLE_OWNERS))
               .groupBy("row").agg(
                   F.array_sort(F.collect_list("span")).alias("judged"),
+                  F.array_sort(F.collect_list(F.when(F.col("owners") < EXAMPLE_OWNERS, F.col("span")))).alias("alive"),
                   F.count_if(F.col("owners") < EXAMPLE_OWNERS).alias("n_live"),
                   F.count_if(F.col("owners") >= EXAMPLE_OWNERS).alias("n_example"),
                   F.max("repositories").alias("repositories")))
     base = lambda spans: F.filter(spans, lambda s: s["kind"] != "opaque")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    done = lambda df, spans, live, example, repositories: df.select(
+    done = lambda df, spans, alive, live, example, repositories: df.select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(_told(base(F.col("spans"))), 256).alias("base_sha256"), _told(spans).alias("spans"),
-        live.alias("n_live"), example.alias("n_example"), repositories.alias("most_repositories"))
+        live.alias("n_live"), example.alias("n_example"), repositories.alias("most_repositories"),
+        _told(alive).alias("live_spans"))
     zero = F.lit(0).cast("long")
-    return done(found.filter(F.size("spans") == 0), F.col("spans"), zero, zero, zero).union(done(
+    return done(found.filter(F.size("spans") == 0), F.col("spans"), F.col("spans"), zero, zero, zero).union(done(
         found.filter(F.size("spans") > 0).join(judged, "row", "left"),
-        F.coalesce("judged", F.slice("spans", 1, 0)), *[F.coalesce(c, zero) for c in ("n_live", "n_example", "repositories")]))
+        *[F.coalesce(c, F.slice("spans", 1, 0)) for c in ("judged", "alive")],
+        *[F.coalesce(c, zero) for c in ("n_live", "n_example", "repositories")]))
+
+
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **columns: str) -> DataFrame:
+    """What ``judge_secrets`` returns, but for ``live_spans``."""
+    return judge_secrets(docs, id_col, text_col, **columns).drop("live_spans")
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
-    """``docs`` with ``MARK`` in place of every secret."""
+    """``docs`` with ``MARK`` in place of every secret that looks live; examples that people copy stay."""
     rows = numbered(docs, "_row")
-    found = (scan_secrets(rows, "_row", text_col, **columns).filter("spans <> ''")
-             .select(F.col("doc_id").alias("_row"), F.split("spans", ",").alias("_spans")))
+    found = (judge_secrets(rows, "_row", text_col, **columns).filter("live_spans <> ''")
+             .select(F.col("doc_id").alias("_row"), F.split("live_spans", ",").alias("_spans")))
     text = F.col(text_col)
 
     def cut(done: Column, span: Column) -> Column:

@@ -18,7 +18,9 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 1 << 20
 PART_BYTES = 1 << 20
-_SPACE = re.compile(rb"[\t-\r ]")
+#: White space after another character; white space of Unicode beyond ASCII does not count as one.
+_SPACE = re.compile(rb"(?<![\t-\r ])(?<!\xc2[\x85\xa0])(?<!\xe1\x9a\x80)(?<!\xe2\x80[\x80-\x8a\xa8\xa9\xaf])"
+                    rb"(?<!\xe2\x81\x9f)(?<!\xe3\x80\x80)[\t-\r ]")
 #: Letters whose upper and lower case map one to one and that normalizing leaves alone, then punctuation.
 PLAIN = re.compile("( ?[A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff]+)([.,;:!?]*)")
 
@@ -58,7 +60,7 @@ def model_tokens(tokenizer: Tokenizer, pre_token: str) -> list:
 
 
 def parts(text: bytes, size: int = PART_BYTES) -> Iterator[bytes]:
-    """``text`` in parts of about ``size`` bytes that begin at white space."""
+    """``text`` in parts of about ``size`` bytes that begin at a run of white space."""
     at = 0
     while at < len(text):
         cut = _SPACE.search(text, at + size)

@@ -76,6 +76,10 @@ class Search:
             pair = REROLE_COST if alike and turns[i].fault == SOUND else 0  # two equal roles in a row need an edit
             costs.append(max(own + costs[-1], pair + costs[-2]))
         self.least = [[c] * 4 for c in reversed(costs[1:])]
+        if max(goals) <= SYSTEM:  # no way back to these, so all turns go but for a first system turn
+            rest = [DELETE_COST * n for n in range(len(turns), -1, -1)]
+            self.least = [[max(0, r - DELETE_COST), r, NEVER, NEVER] if SYSTEM in goals else [r, NEVER, NEVER, NEVER]
+                          for r in rest]
 
     def steps(self, i: int, last: int) -> Iterator[tuple[str, int, int, int]]:
         """The edits possible before or at turn ``i``, by letter: edit, cost, next turn, last role."""

@@ -35,6 +35,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), order: str | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.key, self.order = list(key), order
+        self.columns = spark.createDataFrame([], schema).columns
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._made: list[tuple[int, str]] = []
@@ -118,7 +119,7 @@ class SnapshotTable:
         if now["batch"] >= batch:
             return self._frame([self._manifest(batch + 1)["own"]])
         number = now["number"] + 1
-        own = self._write(rows.select(*self._frame([]).columns), number)
+        own = self._write(rows.select(*self.columns), number)
         parts = self._folded([*now["parts"], {"path": own, "level": 0}], number)
         self._publish({"number": number, "batch": batch, "own": own, "parts": parts})
         return self._frame([own])
@@ -126,7 +127,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content."""
         now = self._manifest()
-        own = self._write(rows.select(*self._frame([]).columns), now["number"] + 1)
+        own = self._write(rows.select(*self.columns), now["number"] + 1)
         self._publish({"number": now["number"] + 1, "batch": now["batch"] + 1, "own": own,
                        "parts": [{"path": own, "level": 0}]})
         return self._frame([own])

@@ -35,6 +35,7 @@ from keyledger.plans.sqlparts import (
     secs,
 )
 from keyledger.session import saved, scratch_path
+from keyledger.sources.snapshots import SnapshotTable
 from keyledger.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
@@ -45,8 +46,7 @@ REPORT_COUNTS = ("n_checkpoints", "n_failed_checkpoints", "n_acquired", "n_vacan
 def daily_store_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per UTC day, what went wrong in the store, side by side; written as a table.
 
-    Each run appends its days to ``out`` with the time of the run, and readers
-    get every day from the last run that reported it, so a rerun replaces days.
+    A rerun into the same folder ``out`` replaces the report in one atomic change.
     """
     failed = distinct_table(spark, base, "checkpoint_log").filter(F.col("pointer").isNull())
     events = {
@@ -62,15 +62,12 @@ def daily_store_report(spark: SparkSession, base: str, out: str | None = None) -
                                           for name, (df, ts) in events.items()])
     report = rows.groupBy("day").agg(*[F.count(F.when(F.col("what") == c, 1)).alias(c) for c in REPORT_COUNTS])
     out = out or scratch_path(spark, "daily-store-report")
-    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(out)
-    return store_report(spark, out)
+    return store_report(spark, out).replace(report)
 
 
-def store_report(spark: SparkSession, out: str) -> DataFrame:
-    """The report table under ``out``: each day as the last run reported it."""
-    last = spark.read.parquet(out).groupBy("day").agg(
-        F.max_by(F.struct(*REPORT_COUNTS), "reported_at").alias("_r"))
-    return last.select("day", *[F.col(f"_r.{c}").alias(c) for c in REPORT_COUNTS])
+def store_report(spark: SparkSession, out: str) -> SnapshotTable:
+    """The report table under ``out``."""
+    return SnapshotTable(spark, out, ", ".join(["day date", *(f"{c} bigint" for c in REPORT_COUNTS)]))
 
 
 def _readable_blobs(spark: SparkSession, base: str) -> DataFrame:

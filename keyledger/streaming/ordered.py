@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyledger.operators.ownership import owner_changes, ownership_transitions
+from keyledger.operators.retention import retain_last_n
 from keyledger.operators.scan import KeyedScan
 from keyledger.operators.sequences import NEXT, SET, assign_sequence, sequence_state, stale_writes
 from keyledger.operators.state import DELETE, PUT, change_feed
@@ -114,6 +115,23 @@ def events_table(spark: SparkSession, job: OrderedJob, out: str) -> SnapshotTabl
     return SnapshotTable(spark, f"{out}/events", job.schema, order=INDEX)
 
 
+def _new_versions(rows: DataFrame, versions: SnapshotTable, key: str, index: str, number: int) -> DataFrame | None:
+    """The first row of each version that no earlier micro-batch had, added to ``versions``."""
+    low, high = rows.agg(F.min(index), F.max(index)).first()
+    if low is None:
+        return None
+    others = [c for c in versions.columns if c not in (key, index)]
+    first = rows.groupBy(key, index).agg(F.min(F.struct(*others)).alias("_row")).select(key, index, "_row.*")
+    known = versions.read(before=number).filter(F.col(index).between(low, high)).select(key, index)
+    return versions.add(first.join(known, [key, index], "left_anti"), number)
+
+
+def _carried_rows(table: SnapshotTable, new: DataFrame, key: str, number: int) -> DataFrame:
+    """``new`` with the rows carried over for its keys, which are marked."""
+    before = table.read(before=number).join(new.select(key).distinct(), key, "left_semi").withColumn(CARRIED, F.lit(True))
+    return new.withColumn(CARRIED, F.lit(False)).unionByName(before, allowMissingColumns=True)
+
+
 def start_ordered(spark: SparkSession, job: OrderedJob, source: str, out: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Run ``job`` over the files that land in ``source`` until the returned query is stopped.
@@ -127,17 +145,10 @@ def start_ordered(spark: SparkSession, job: OrderedJob, source: str, out: str, c
     names = versions.columns
 
     def run(batch: DataFrame, number: int) -> None:
-        rows = job.valid(batch).select(*names)
-        low, high = rows.agg(F.min(INDEX), F.max(INDEX)).first()
-        if low is None:
+        new = _new_versions(job.valid(batch).select(*names), versions, job.key, INDEX, number)
+        if new is None:
             return
-        first = (rows.groupBy(job.key, INDEX).agg(F.min(F.struct(*names[2:])).alias("_row"))
-                 .select(job.key, INDEX, "_row.*"))
-        known = versions.read(before=number).filter(F.col(INDEX).between(low, high)).select(job.key, INDEX)
-        new = versions.add(first.join(known, [job.key, INDEX], "left_anti"), number)
-
-        before = carried.read(before=number).join(new.select(job.key).distinct(), job.key, "left_semi")
-        both = new.withColumn(CARRIED, F.lit(False)).unionByName(before.withColumn(CARRIED, F.lit(True)))
+        both = _carried_rows(carried, new, job.key, number)
         # a carried row has no time of arrival, which puts it before all others
         scan = KeyedScan(both, job.key, job.arrival, bound=new).running(F.col(INDEX), "_highest", "max", inclusive=False)
         judged = scan.result().withColumn("late", F.coalesce(F.col(INDEX) < F.col("_highest"), F.lit(False))).drop("_highest")
@@ -151,3 +162,54 @@ def start_ordered(spark: SparkSession, job: OrderedJob, source: str, out: str, c
 
     rows = stream_table(spark, source, job.table, max_files_per_trigger)
     return for_each_batch(rows, run, checkpoint, available_now=available_now)
+
+
+RETENTION_SCHEMA = "job_id string, checkpoint_id bigint, event string, cause_index bigint"
+
+
+def retention_table(spark: SparkSession, out: str) -> SnapshotTable:
+    """The events of :func:`start_retention`."""
+    return SnapshotTable(spark, f"{out}/events", RETENTION_SCHEMA, order="checkpoint_id")
+
+
+def start_retention(spark: SparkSession, n: int, source: str, out: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
+    """Tell, until stopped, which checkpoints are retained and expire when the newest ``n`` of each job are kept.
+
+    The places of a job are filled like steps: a checkpoint that arrives takes
+    the first place if it is newer than all before it, and the older of the two
+    goes on to the second place, and so on.  What the last place turns away has
+    expired.  So each place is a running maximum, and a job's checkpoints need not
+    be handled one after the other.
+    """
+    if n < 1:
+        raise ValueError(f"retention count n must be at least 1, got {n!r}")
+    versions = SnapshotTable(spark, f"{out}/versions", "job_id string, checkpoint_id bigint, ingest_ts timestamp, "
+                             "modify_index bigint", order="checkpoint_id")
+    held = SnapshotTable(spark, f"{out}/held", "job_id string, rank int, checkpoint_id bigint", ["job_id", "rank"],
+                         "checkpoint_id")  # the checkpoint in a place only ever gets newer
+    events = retention_table(spark, out)
+
+    def run(batch: DataFrame, number: int) -> None:
+        rows = batch.filter(F.col("pointer").isNotNull()).select(*versions.columns)
+        new = _new_versions(rows, versions, "job_id", "checkpoint_id", number)
+        if new is None:
+            return
+        both = _carried_rows(held, new, "job_id", number).drop("rank")
+        scan = KeyedScan(both.withColumn("_moved", F.col("checkpoint_id")), "job_id",
+                         ["ingest_ts", INDEX, "checkpoint_id"], bound=new)
+        for _ in range(n):
+            scan.running(F.col("_moved"), "_held", "max", inclusive=False)
+            moved = F.when(F.col("_held").isNotNull() & F.col("_moved").isNotNull(), F.least("_moved", "_held"))
+            scan = scan.derive(scan.df.withColumn("_moved", moved).drop("_held"))
+        kept = F.col("_moved").isNull() | (F.col("_moved") != F.col("checkpoint_id"))
+        found = F.array_compact(F.array(
+            F.when(kept, F.struct(F.col("checkpoint_id").alias("id"), F.lit("RETAINED").alias("event"))),
+            F.when(F.col("_moved").isNotNull(), F.struct(F.col("_moved").alias("id"), F.lit("EXPIRED").alias("event")))))
+        told = scan.result().filter(~F.col(CARRIED)).select("job_id", F.explode(found).alias("_e"), INDEX)
+        events.add(told.select("job_id", F.col("_e.id").alias("checkpoint_id"), "_e.event",
+                               F.col(INDEX).alias("cause_index")), number)
+        held.add(retain_last_n(both, "job_id", "checkpoint_id", n), number)
+
+    rows = stream_table(spark, source, "checkpoint_log", max_files_per_trigger)
+    return for_each_batch(rows, run, checkpoint, available_now=available_now)

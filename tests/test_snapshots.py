@@ -51,3 +51,11 @@ def test_the_second_of_two_writers_fails_and_loses_nothing(spark, tmp_path):
         table._publish({**stale, "number": stale["number"] + 1})
     assert table.read().count() == 2
     assert [n for n in os.listdir(tmp_path / "t" / "_snapshots") if n.endswith(".json")]
+
+
+def test_a_rerun_replaces_the_store_report(spark, odd, tmp_path):
+    from keyledger.plans.reviews import daily_store_report, store_report
+    out = str(tmp_path / "report")
+    first = rows(daily_store_report(spark, odd, out))
+    assert first and rows(daily_store_report(spark, odd, out)) == first == rows(store_report(spark, out).read())
+    assert len({day for day, *_ in first}) == len(first)

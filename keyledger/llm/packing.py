@@ -167,6 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
                     tokens = sum(p.length for p in pieces)
         windows, pieces = fill_windows(pieces, tiers)
         yield placed(windows + last_windows(pieces, tiers))
+        word_ids.cache_clear()  # workers live on and need the memory for other stages
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
             .mapInArrow(pack, _SCHEMA))

@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     judged on the texts as they came.  Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept``, the remaining words joined by one space.  A
     null text is empty.  Texts without a repeat, or with a null id, keep all
-    words; ids must not name different texts.
+    words.  Rows that repeat an id are one document and all come out alike; ids
+    must not name different texts.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -151,6 +152,10 @@ def _repeats_in_trees(group: pa.Table) -> pa.Table:
     anchor is a repeat.
     """
     hashes = WordHashes()
+    places = np.lexsort((group["at"].to_numpy(), group["doc_id"].to_numpy()))
+    doc, at = (group[c].to_numpy()[places] for c in ("doc_id", "at"))
+    again = (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])  # the rows of a document may repeat; its passages then don't
+    group = group.take(pa.array(places[np.append(True, ~again)[:len(places)]]))
     n = group.num_rows
     after, before = np.zeros((n, WINDOW), np.uint64), np.zeros((n, BEFORE), np.uint64)
     n_after, n_before = np.zeros(n, int), np.zeros(n, int)

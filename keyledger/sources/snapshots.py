@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,15 +115,21 @@ class SnapshotTable:
         A ``batch`` number that the table has is not added again, so a batch may be
         repeated after a failure; by default the change gets the next number.
         """
-        now = self._manifest()
-        batch = now["batch"] + 1 if batch is None else batch
-        if now["batch"] >= batch:
-            return self._frame([self._manifest(batch + 1)["own"]])
-        number = now["number"] + 1
-        own = self._write(rows.select(*self.columns), number)
-        parts = self._folded([*now["parts"], {"path": own, "level": 0}], number)
-        self._publish({"number": number, "batch": batch, "own": own, "parts": parts})
-        return self._frame([own])
+        own = None
+        while True:
+            now = self._manifest()
+            own_batch = now["batch"] + 1 if batch is None else batch
+            if now["batch"] >= own_batch:
+                return self._frame([self._manifest(own_batch + 1)["own"]])
+            number = now["number"] + 1
+            own = own or self._write(rows.select(*self.columns), number)
+            parts = self._folded([*now["parts"], {"path": own, "level": 0}], number)
+            try:
+                self._publish({"number": number, "batch": own_batch, "own": own, "parts": parts})
+                return self._frame([own])
+            except Py4JJavaError as error:  # another writer was faster: add to its snapshot
+                if "FileAlreadyExists" not in str(error):
+                    raise
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content."""

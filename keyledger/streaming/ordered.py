@@ -133,11 +133,13 @@ def _carried_rows(table: SnapshotTable, new: DataFrame, key: str, number: int) -
 
 
 def start_ordered(spark: SparkSession, job: OrderedJob, source: str, out: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, available_now: bool = False,
+                  told: Callable[[DataFrame], object] | None = None) -> StreamingQuery:
     """Run ``job`` over the files that land in ``source`` until the returned query is stopped.
 
     Started again with the same folders it goes on where it stopped.  With
-    ``available_now`` it ends once it has read what is there.
+    ``available_now`` it ends once it has read what is there.  ``told`` gets the
+    events of each micro-batch, once more if it has to be repeated.
     """
     versions = SnapshotTable(spark, f"{out}/versions", job.rows_schema, order=INDEX)
     carried = SnapshotTable(spark, f"{out}/carried", job.rows_schema, [job.key], INDEX)
@@ -157,7 +159,10 @@ def start_ordered(spark: SparkSession, job: OrderedJob, source: str, out: str, c
             job.late(judged.filter("late")), allowMissingColumns=True)
         state = job.last(on_time.select(*names), new)
         missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema if f.name not in state.columns]
-        events.add(found.select(*[c if c in found.columns else F.lit(None).alias(c) for c in events.columns]), number)
+        written = events.add(found.select(*[c if c in found.columns else F.lit(None).alias(c) for c in events.columns]),
+                             number)
+        if told:
+            told(written)
         carried.add(state.select("*", *missing), number)
 
     rows = stream_table(spark, source, job.table, max_files_per_trigger)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.session import numbered, saved, ship_package
+from keyledger.llm.numbering import numbered
+from keyledger.session import saved, ship_package
 
 SEGMENT_BYTES = 4096
 PROBES = 3
@@ -55,11 +56,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each text: that with the smallest id, a null id being the greatest."""
-    rows = numbered(docs, "_row")
-    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    rows, row = numbered(docs)
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     dropped = (exact_duplicates(rows.select(place.alias("place"), text_col), "place", text_col).filter("not kept")
-               .select(F.col("doc_id.row").alias("_row")))
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+               .select(F.col("doc_id.row").alias(row)))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def _positions(column: pa.Array, bits: int) -> np.ndarray:

@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm.graph import connected_components
+from keyledger.llm.numbering import numbered
 from keyledger.llm.tokens import parts
 from keyledger.llm.words import WordHashes, mix, rows, runs
-from keyledger.session import numbered, saved, ship_package
+from keyledger.session import saved, ship_package
 
 SHINGLE_WORDS = 5
 COORDINATES = 48
@@ -86,15 +87,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: that with the smallest id, a null id being the greatest."""
-    rows = numbered(docs, "_row")
-    found = saved(near_duplicates(rows, "_row", text_col).select(F.col("doc_id").alias("_row"), "component_id", "kept"),
+    rows, row = numbered(docs)
+    found = saved(near_duplicates(rows, row, text_col).select(F.col("doc_id").alias("row"), "component_id", "kept"),
                   "components")
     groups = found.filter("not kept").select("component_id").distinct()
-    members = (found.join(groups, "component_id", "left_semi").join(rows.select("_row", F.col(id_col).alias("id")), "_row")
-               .select("component_id", F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row").alias("place")))
-    stays = members.groupBy("component_id").agg(F.min("place").alias("place")).select("place._row")
-    dropped = members.select("place._row").join(stays, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    ids = rows.select(F.col(row).alias("row"), F.col(id_col).alias("id"))
+    members = (found.join(groups, "component_id", "left_semi").join(ids, "row")
+               .select("component_id", F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("place")))
+    stays = members.groupBy("component_id").agg(F.min("place").alias("place")).select("place.row")
+    dropped = members.select("place.row").join(stays, "row", "left_anti").withColumnRenamed("row", row)
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.session import numbered, saved
+from keyledger.llm.numbering import numbered, unused
+from keyledger.session import saved
 
 #: Kind, pattern, the group that holds the value, and the value's least length.
 BASE_KINDS = (
@@ -102,9 +103,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
     """``docs`` with ``MARK`` in place of every secret that looks live; examples that people copy stay."""
-    rows = numbered(docs, "_row")
-    found = (judge_secrets(rows, "_row", text_col, **columns).filter("live_spans <> ''")
-             .select(F.col("doc_id").alias("_row"), F.split("live_spans", ",").alias("_spans")))
+    (rows, row), spans = numbered(docs), unused(docs, "_spans")
+    found = (judge_secrets(rows, row, text_col, **columns).filter("live_spans <> ''")
+             .select(F.col("doc_id").alias(row), F.split("live_spans", ",").alias(spans)))
     text = F.col(text_col)
 
     def cut(done: Column, span: Column) -> Column:
@@ -114,10 +115,10 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", **columns: str) -> D
             end.alias("at"), F.concat(done["text"], text.substr(done["at"] + 1, start - done["at"]), F.lit(MARK)).alias("text"))
         ).otherwise(F.struct(F.greatest(end, done["at"]).alias("at"), done["text"].alias("text")))
 
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
+    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                         lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text))))
-    return (rows.join(found, "_row", "left")
-            .withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns))
+    return (rows.join(found, row, "left")
+            .withColumn(text_col, F.when(F.col(spans).isNull(), text).otherwise(clean)).select(*docs.columns))
 
 
 def documents_secrets(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -74,11 +73,6 @@ def saved(df: DataFrame, name: str, out: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, column: str) -> DataFrame:
-    """``df``, written with a number of its own for every row, so that decisions find their rows whatever the ids."""
-    return saved(df.withColumn(column, F.monotonically_increasing_id()), "numbered")
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyledger.operators.filters import maybe_among
 from keyledger.operators.scan import KeyedScan, _names
 from keyledger.operators.state import resolve_payloads
 
@@ -82,14 +83,20 @@ def recoverable_versions(retained: DataFrame, payloads: DataFrame, key: str | Se
                          pointer: str = "pointer", payload: str = "payload") -> DataFrame:
     """Retained versions with their payloads, for the keys whose retained versions all resolve.
 
-    One unreadable or missing payload rules out its own key only.  The
-    window runs over at most ``n`` retained rows per key.
+    One unreadable or missing payload rules out its own key only.  That is
+    decided on pointers alone, in a window over at most ``n`` retained rows per
+    key.  Payloads are fetched afterwards, and a filter on the retained pointers
+    keeps all others out of the shuffle.
     """
     key = _names(key)
-    resolved = resolve_payloads(retained, payloads, pointer, payload, carry=[payload])
-    w = Window.partitionBy(*key)
-    return (resolved.withColumn("_all_ok", F.bool_and(F.col("outcome") == "OK").over(w))
-            .filter(F.col("_all_ok")).drop("_all_ok", "outcome"))
+    pointers = retained.select(pointer)
+    readable = maybe_among(payloads.select(pointer, F.col(payload).isNotNull().alias("_readable")), pointer, pointers)
+    resolved = resolve_payloads(retained, readable.withColumn("_readable", F.when(F.col("_readable"), True)),
+                                pointer, "_readable")
+    chosen = (resolved.withColumn("_all_ok", F.bool_and(F.col("outcome") == "OK").over(Window.partitionBy(*key)))
+              .filter(F.col("_all_ok")).drop("_all_ok", "outcome"))
+    fetched = maybe_among(payloads.select(F.col(pointer), F.col(payload)), pointer, pointers)
+    return chosen.join(fetched, pointer).select(*retained.columns, payload)
 
 
 def purge_finished(df: DataFrame, state: DataFrame, key: str | Sequence[str],

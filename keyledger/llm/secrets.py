@@ -9,6 +9,8 @@ functions; a value never leaves its row except as a hash.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,22 +31,43 @@ _SIGNS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex"
           "opaque": OPAQUE[1]}
 EXAMPLE_OWNERS = 3
 MARK = "[secret]"
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(values: Column, plus: Callable[[Column, Column], Column]) -> Column:
+    """For every number of an array, what ``plus`` makes of 0 and all numbers before it.
+
+    Arrays are copied when they grow, so they grow in blocks of ``BLOCK``.
+    """
+    none = F.expr("cast(array() as array<int>)")
+    scan = lambda part, first: F.aggregate(
+        part, F.struct(first.alias("at"), none.alias("seen")), lambda done, value: F.struct(
+            plus(done["at"], value).alias("at"), F.array_append(done["seen"], done["at"]).alias("seen")),
+        lambda done: done["seen"])
+    blocks = lambda v: F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")),
+                                   lambda i: F.slice(v, i * BLOCK + 1, BLOCK))
+    return _with(_with(values, blocks), lambda parts: F.flatten(F.zip_with(
+        parts, scan(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), plus)), F.lit(0)), scan)))
 
 
 def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Matches of one kind as structs of start, rank, end (code points), kind and value hash."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    rows = F.arrays_zip(found.alias("match"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-                        F.slice(gaps, 1, F.size(found)).alias("gap"))
+    rows = F.arrays_zip(found.alias("length"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+                        gaps.alias("gap"))  # one more gap than matches
     none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)")
-    step = lambda done, row: F.struct(
-        (done["at"] + row["gap"] + F.length(row["match"])).alias("at"),
-        F.when(F.length(row["value"]) >= least, F.array_append(done["spans"], F.struct(
-            (done["at"] + row["gap"]).alias("start"), F.lit(rank).alias("rank"),
-            (done["at"] + row["gap"] + F.length(row["match"])).alias("end"), F.lit(kind).alias("kind"),
-            F.sha2(row["value"], 256).alias("value")))).otherwise(done["spans"]).alias("spans"))
-    spans = F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    span = lambda row, at: F.struct(
+        (at + row["gap"]).alias("start"), F.lit(rank).alias("rank"), (at + row["gap"] + row["length"]).alias("end"),
+        F.lit(kind).alias("kind"), F.when(F.length(row["value"]) >= least, F.sha2(row["value"], 256)).alias("value"))
+    spans = _with(rows, lambda r: F.filter(
+        F.zip_with(r, _before(F.transform(r, lambda row: row["gap"] + F.coalesce(row["length"], F.lit(0))),
+                              lambda a, b: a + b), span), lambda s: s["value"].isNotNull()))
     return F.when(text.rlike(_SIGNS[kind]), spans).otherwise(none)
 
 
@@ -101,22 +124,26 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return judge_secrets(docs, id_col, text_col, **columns).drop("live_spans")
 
 
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text cut into ``blocks``; only theirs are read."""
+    first = F.floor(start / BLOCK).cast("int")
+    part = F.slice(blocks, first + 1, F.floor((end - 1) / BLOCK).cast("int") - first + 1)
+    return F.when(end > start, F.array_join(part, "").substr(start % BLOCK + 1, end - start)).otherwise("")
+
+
 def redact_secrets(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
     """``docs`` with ``MARK`` in place of every secret that looks live; examples that people copy stay."""
     (rows, row), spans = numbered(docs), unused(docs, "_spans")
     found = (judge_secrets(rows, row, text_col, **columns).filter("live_spans <> ''")
              .select(F.col("doc_id").alias(row), F.split("live_spans", ",").alias(spans)))
     text = F.col(text_col)
-
-    def cut(done: Column, span: Column) -> Column:
-        part = F.split(span, ":")
-        start, end = part[1].cast("int"), part[2].cast("int")
-        return F.when(start >= done["at"], F.struct(
-            end.alias("at"), F.concat(done["text"], text.substr(done["at"] + 1, start - done["at"]), F.lit(MARK)).alias("text"))
-        ).otherwise(F.struct(F.greatest(end, done["at"]).alias("at"), done["text"].alias("text")))
-
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                        lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text))))
+    cuts = F.transform(spans, lambda span: F.struct(F.split(span, ":")[1].cast("int").alias("start"),
+                                                    F.split(span, ":")[2].cast("int").alias("end")))
+    clean = _with(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), lambda blocks: _with(
+        cuts, lambda c: F.concat(
+            F.array_join(F.zip_with(c, _before(c["end"], lambda a, b: F.greatest(a, b)), lambda cut, at: F.when(
+                cut["start"] >= at, F.concat(_between(blocks, at, cut["start"]), F.lit(MARK))).otherwise("")), ""),
+            _between(blocks, F.array_max(c["end"]), F.length(text)))))
     return (rows.join(found, row, "left")
             .withColumn(text_col, F.when(F.col(spans).isNull(), text).otherwise(clean)).select(*docs.columns))
 

@@ -76,6 +76,17 @@ def _readable_blobs(spark: SparkSession, base: str) -> DataFrame:
             .select("pointer", "written_at"))
 
 
+def job_failovers(spark: SparkSession, base: str) -> DataFrame:
+    """Each time a job's leader key was taken again, with the seconds the job had no leader."""
+    versions = owner_log(spark, base).select("lock_path", "modify_index", "ts", "session_token")
+    tenures = ownership_intervals(versions.filter(F.col("lock_path").rlike(JOB_LOCK)), "lock_path", "modify_index",
+                                  bound=raw_keys(spark, base, "leader_watch", "lock_path", "modify_index"))
+    return tenures.filter(F.col("next_from_ts").isNotNull()).select(
+        F.regexp_extract("lock_path", JOB_LOCK, 1).alias("job_id"), (F.col("term") + 1).alias("term"),
+        F.col("next_token").alias("session_token"), F.col("next_from_ts").alias("acquired_at"),
+        seconds_between("to_ts", "next_from_ts").alias("leaderless_s"))
+
+
 def failover_impact_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """For each time a job's leader key was taken again: downtime, restore point and lost work.
 
@@ -84,13 +95,7 @@ def failover_impact_report(spark: SparkSession, base: str, out: str | None = Non
     newest readable checkpoint.  Checkpoints are only matched one by one for the
     failovers where these differ.
     """
-    versions = owner_log(spark, base).select("lock_path", "modify_index", "ts", "session_token")
-    tenures = ownership_intervals(versions.filter(F.col("lock_path").rlike(JOB_LOCK)), "lock_path", "modify_index",
-                                  bound=raw_keys(spark, base, "leader_watch", "lock_path", "modify_index"))
-    taken = tenures.filter(F.col("next_from_ts").isNotNull()).select(
-        F.regexp_extract("lock_path", JOB_LOCK, 1).alias("job_id"), (F.col("term") + 1).alias("term"),
-        F.col("next_token").alias("session_token"), F.col("next_from_ts").alias("acquired_at"),
-        seconds_between("to_ts", "next_from_ts").alias("leaderless_s"))
+    taken = job_failovers(spark, base)
     ckpts = clean_checkpoint_rows(spark, base).select("job_id", "checkpoint_id", "ts", "pointer").join(
         _readable_blobs(spark, base), "pointer", "left").select(
         "job_id", "checkpoint_id", "ts", F.greatest("ts", "written_at").alias("_at"),

@@ -6,11 +6,11 @@ the result independently of the Spark plan.
 
 import pytest
 
-from keyledger.plans import archive, checkpoints, counters, ingest, jobs, leaders, reviews, sessions, store
+from keyledger.plans import archive, checkpoints, counters, ingest, jobs, leaders, restores, reviews, sessions, store
 
 import oracle
 
-MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store, reviews, archive)
+MODULES = (ingest, jobs, checkpoints, counters, sessions, leaders, store, reviews, archive, restores)
 RENAMED = {"retention_summary": "checkpoint_retention_summary"}
 
 

@@ -131,11 +131,14 @@ class SnapshotTable:
                 if "FileAlreadyExists" not in str(error):
                     raise
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content."""
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, once for a ``batch`` number."""
         now = self._manifest()
+        if batch is not None and now["batch"] >= batch:
+            return self._frame([self._manifest(batch + 1)["own"]])
         own = self._write(rows.select(*self.columns), now["number"] + 1)
-        self._publish({"number": now["number"] + 1, "batch": now["batch"] + 1, "own": own,
+        self._publish({"number": now["number"] + 1, "own": own,
+                       "batch": now["batch"] + 1 if batch is None else batch,
                        "parts": [{"path": own, "level": 0}]})
         return self._frame([own])
 

@@ -12,9 +12,10 @@ from keyledger.plans.ingest import owner_log
 from keyledger.session import scratch_path
 from keyledger.sources.snapshots import SnapshotTable
 from keyledger.sources.tables import table_path
-from keyledger.streaming.jobs import start_fenced_writes, vacancy_alerts
+from keyledger.streaming.jobs import DEFAULT_VACANCY_LIMIT_S, start_fenced_writes
 from keyledger.streaming.ordered import LOST_COUNTER_UPDATES, start_ordered
-from keyledger.streaming.runner import for_each_batch, stream_paths, wait
+from keyledger.streaming.runner import stream_paths, wait
+from keyledger.streaming.watch import start_vacancy_alerts
 
 ALERT_SCHEMA = "kind string, subject string, modify_index bigint, ts timestamp, node string"
 LOST_COMMITS = replace(LOST_COUNTER_UPDATES, schema=f"{LOST_COUNTER_UPDATES.schema}, ts timestamp, client string")
@@ -61,7 +62,7 @@ def start_store_monitor(spark: SparkSession, writes: str, commits: str, observat
     def lost(rows: DataFrame) -> None:
         tell(rows.filter(~F.col("late")), "LOST_UPDATE", "job_id", F.col("client"))
 
-    def vacant(rows: DataFrame, _: int) -> None:
+    def vacant(rows: DataFrame) -> None:
         tell(rows, "LEADER_VACANT", "lock_path", F.lit(None).cast("string"))
 
     return StoreMonitor([
@@ -69,8 +70,8 @@ def start_store_monitor(spark: SparkSession, writes: str, commits: str, observat
                             available_now, stale),
         start_ordered(spark, LOST_COMMITS, commits, f"{out}/commits", f"{checkpoint}/commits", max_files_per_trigger,
                       available_now, lost),
-        for_each_batch(vacancy_alerts(spark, observations, max_files_per_trigger=max_files_per_trigger), vacant,
-                       f"{checkpoint}/leaders", available_now=available_now)], alerts)
+        start_vacancy_alerts(spark, observations, f"{out}/leaders", f"{checkpoint}/leaders", DEFAULT_VACANCY_LIMIT_S,
+                             max_files_per_trigger, available_now, vacant)], alerts)
 
 
 def stream_store_monitor(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:

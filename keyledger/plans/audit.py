@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from keyledger.plans import checkpoints, leaders, sessions, store
-from keyledger.plans.ingest import CLEAN_TABLE_CONF, CLEANERS
+from keyledger.plans.ingest import CLEAN_TABLE_CONF, CLEANERS, leader_versions, split_versions
 from keyledger.session import scratch_path
 from keyledger.sources.tables import read_table
 
@@ -106,15 +106,24 @@ def run_audit(spark: SparkSession, base: str, out: str, run_id: str = "latest",
         quarantine_path = f"{root}/{name}_quarantine"
         if _published(spark, paths[name]) and _published(spark, quarantine_path):
             continue
-        # Both outputs come from one de-duplicated copy of the log, kept on the
-        # executors' memory and disk only while the two are written.
-        rows = read_table(spark, base, table).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+        # What both outputs would compute again is kept on the executors' memory and disk
+        # while the two are written.  Most logs have no such step: their rows are judged
+        # one by one, before repeats are removed, so each output only handles its own.
+        rows, kept = read_table(spark, base, table), None
+        if table == "leader_watch":
+            kept = leader_versions(rows).persist(StorageLevel.MEMORY_AND_DISK)
+            clean, quarantine = split_versions(kept)
+        elif table == "checkpoint_log":
+            kept = rows.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+            clean, quarantine = cleaner(kept, deduplicated=True)
+        else:
+            clean, quarantine = cleaner(rows)
         try:
-            clean, quarantine = cleaner(rows, deduplicated=True)
             publish(clean, paths[name])
             publish(quarantine, quarantine_path)
         finally:
-            rows.unpersist()
+            if kept:
+                kept.unpersist()
     saved = {t: spark.conf.get(CLEAN_TABLE_CONF.format(name=t), None) for t, _ in CLEANERS.values()}
     try:
         for name, (table, _) in CLEANERS.items():

@@ -63,3 +63,11 @@ def test_audit_refuses_the_folder_of_another_run(spark, data_dir, tmp_path):
     audit._claim(spark, f"{out}/latest", base, 3)
     with pytest.raises(ValueError, match="another n"):
         audit.run_audit(spark, base, out, n=2)
+
+
+def test_only_what_both_outputs_need_is_kept(spark, odd, tmp_path, monkeypatch):
+    """Raw logs whose rows are judged one by one are not cached, and of leader observations only the versions."""
+    kept, persist = [], type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    audit.run_audit(spark, odd, str(tmp_path))
+    assert len(kept) == 2 and "checkpoint_id" in kept[0] and "n_observers" in kept[1]
